@@ -30,6 +30,11 @@ INGESTED = T.StructType([
     T.StructField("day", T.IntegerType()),
 ])
 
+# The same rows as stored by the ingest: partitioned by arrival date and by
+# the ingest run (micro-batch or backfill) that filed them, so that a run
+# can be replayed by overwriting its own folders.
+INGESTED_LAKE = T.StructType(INGESTED.fields + [T.StructField("ingest_run", T.StringType())])
+
 # Messages pulled from the bus subscription.
 BUS = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -56,10 +61,14 @@ PROFILE = T.StructType([
     T.StructField("month", T.IntegerType()),
 ])
 
-# Rejected bus messages kept for operators.
+# Rejected bus messages kept for operators, partitioned like the lake.
 QUARANTINE = T.StructType([
     T.StructField("message_id", T.LongType()),
     T.StructField("delivery_time", T.TimestampType()),
     T.StructField("raw", T.StringType()),
     T.StructField("reason", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("day", T.IntegerType()),
+    T.StructField("ingest_run", T.StringType()),
 ])

@@ -9,8 +9,10 @@ from meterflow.sources.tables import (
     read_bus,
     read_consent_csv,
     read_consent_entries,
+    read_ingested_lake,
     read_lake,
     read_profiles,
+    read_quarantine,
     select_month,
     table_path,
 )
@@ -19,9 +21,11 @@ __all__ = [
     "read_bus",
     "read_consent_csv",
     "read_consent_entries",
+    "read_ingested_lake",
     "read_lake",
     "read_messages",
     "read_profiles",
+    "read_quarantine",
     "select_month",
     "stream_bus",
     "stream_lake",

@@ -31,6 +31,16 @@ def read_lake(spark: SparkSession, path: str, fmt: str = "parquet", **options) -
     return _reader(spark, schema.LAKE, fmt, options).load(path)
 
 
+def read_ingested_lake(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The lake as written by this library's ingest: typed event time plus ``ingest_run``."""
+    return spark.read.schema(schema.INGESTED_LAKE).format(fmt).load(path)
+
+
+def read_quarantine(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Rejected messages kept by the ingest."""
+    return spark.read.schema(schema.QUARANTINE).format(fmt).load(path)
+
+
 def read_bus(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Retained bus messages: id, raw body bytes, publish and delivery times."""
     return _reader(spark, schema.BUS, fmt, options).load(path)
