@@ -72,3 +72,24 @@ QUARANTINE = T.StructType([
     T.StructField("day", T.IntegerType()),
     T.StructField("ingest_run", T.StringType()),
 ])
+
+# Alerts recorded by the alert stream, one batch_id partition per micro-batch.
+ALERTS = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("number", T.StringType()),
+    T.StructField("signature", T.StringType()),
+    T.StructField("total_usage", T.DoubleType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+# Late counts kept by the late-report stream.
+LATE_COUNTS = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("number", T.StringType()),
+    T.StructField("late_count", T.LongType()),
+])
+
+# Update-mode late counts carry the micro-batch that emitted them.
+LATE_UPDATES = T.StructType(LATE_COUNTS.fields + [T.StructField("batch_id", T.LongType())])
