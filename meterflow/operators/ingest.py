@@ -114,9 +114,10 @@ def malformed_messages(bus: DataFrame, zone: str = ZONE) -> DataFrame:
     return rejected_rows(classify(bus, zone))
 
 
-def rejection_counts(quarantine: DataFrame) -> DataFrame:
-    """Number of rejected messages per reason."""
-    return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+def rejection_counts(rejected: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Rejected messages per local delivery date and reason."""
+    return (rejected.groupBy(local_date("delivery_time", zone).alias("delivery_date"), "reason")
+            .agg(F.count(F.lit(1)).alias("messages")))
 
 
 def from_broker(messages: DataFrame) -> DataFrame:

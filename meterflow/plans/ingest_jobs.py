@@ -16,3 +16,8 @@ def decode_messages(spark: SparkSession, tables: str) -> DataFrame:
 def malformed_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every bus message the ingest rejects, with the first reason that applies."""
     return ingest_ops.malformed_messages(catalog.bus(spark, tables))
+
+
+def rejection_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected bus messages per local delivery date and reason: the ingest's error counter."""
+    return ingest_ops.rejection_counts(ingest_ops.malformed_messages(catalog.bus(spark, tables)))
