@@ -13,6 +13,7 @@ from meterflow.functions.clock import (
     local_seconds,
     parse_wall_clock,
     seconds_between,
+    with_wall_clock,
 )
 from meterflow.functions.wire import (
     is_decimal_text,
@@ -32,4 +33,5 @@ __all__ = [
     "pseudonymise",
     "seconds_between",
     "wire_fields",
+    "with_wall_clock",
 ]

@@ -17,9 +17,9 @@ from meterflow.config import WIRE_HEADER, ZONE
 from meterflow.functions import (
     is_decimal_text,
     local_date,
-    parse_wall_clock,
     pseudonymise,
     wire_fields,
+    with_wall_clock,
 )
 
 # Rejection reasons, in the order they are tested.
@@ -35,20 +35,22 @@ def classify(bus: DataFrame, zone: str = ZONE) -> DataFrame:
     """
     text = F.col("data").cast("string")
     fields = wire_fields(text)
+    split = bus.select("*", text.alias("_text"), fields.alias("_fields"))
+    timed = with_wall_clock(split, F.get(F.col("_fields"), 3), "_event_time", zone)
+    fields = F.col("_fields")
     usage_text = F.get(fields, 2)
-    event_time = parse_wall_clock(F.get(fields, 3), zone)
-    reason = (F.when(~F.is_valid_utf8(text), F.lit("encoding"))
-              .when(text == WIRE_HEADER, F.lit("header"))
+    reason = (F.when(~F.is_valid_utf8("_text"), F.lit("encoding"))
+              .when(F.col("_text") == WIRE_HEADER, F.lit("header"))
               .when(F.size(fields) != 4, F.lit("field_count"))
               .when(~((usage_text == "") | is_decimal_text(usage_text)), F.lit("usage"))
-              .when(event_time.isNull(), F.lit("timestamp")))
-    return bus.select(
-        "*",
-        text.alias("_text"),
+              .when(F.col("_event_time").isNull(), F.lit("timestamp")))
+    return timed.select(
+        *bus.columns,
+        "_text",
         F.get(fields, 0).alias("_number"),
         F.get(fields, 1).alias("_signature"),
         F.when(usage_text != "", usage_text.try_cast("double")).alias("_usage"),
-        event_time.alias("_event_time"),
+        "_event_time",
         reason.alias("reason"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.config import HEADER_NUMBER, LATE_LIMIT_SECONDS, ZONE
-from meterflow.functions import local_date, local_hour, parse_wall_clock, seconds_between
+from meterflow.functions import local_date, local_hour, seconds_between, with_wall_clock
 
 TYPED_COLUMNS = ("number", "signature", "usage", "event_time", "hour", "delay",
                  "arrival_time", "year", "month", "day")
@@ -22,10 +22,10 @@ def is_stray_header(number: str = "number"):
     return F.col(number).eqNullSafe(HEADER_NUMBER)
 
 
-def _event_time(lake: DataFrame, zone: str):
+def _with_event_time(lake: DataFrame, zone: str) -> DataFrame:
     if "timestamp_text" in lake.columns:
-        return parse_wall_clock("timestamp_text", zone)
-    return F.col("event_time")
+        return with_wall_clock(lake, "timestamp_text", "event_time", zone)
+    return lake
 
 
 def typed_records(lake: DataFrame, zone: str = ZONE) -> DataFrame:
@@ -36,7 +36,7 @@ def typed_records(lake: DataFrame, zone: str = ZONE) -> DataFrame:
     before their event time.  Accepts the stored layout (wall-clock text)
     and the layout written by this library's ingest (typed event time).
     """
-    typed = lake.where(~is_stray_header()).withColumn("event_time", _event_time(lake, zone))
+    typed = _with_event_time(lake.where(~is_stray_header()), zone)
     return typed.select(
         "number", "signature", "usage", "event_time",
         local_hour("event_time", zone).alias("hour"),
@@ -51,13 +51,11 @@ def validation_report(lake: DataFrame, zone: str = ZONE,
 
     One aggregation pass; a row may count under several kinds.
     """
-    header = is_stray_header()
-    event_time = _event_time(lake, zone)
-    checked = lake.select(
+    checked = _with_event_time(lake, zone).select(
         "year", "month", "day", "usage", "signature",
-        header.alias("_header"),
-        event_time.alias("_event_time"),
-        seconds_between(event_time, "arrival_time").alias("_delay"),
+        is_stray_header().alias("_header"),
+        F.col("event_time").alias("_event_time"),
+        seconds_between("event_time", "arrival_time").alias("_delay"),
     )
     body = ~F.col("_header")
     return checked.groupBy("year", "month", "day").agg(
