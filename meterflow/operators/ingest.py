@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterflow.config import WIRE_HEADER, ZONE
 from meterflow.functions import (
+    format_local,
     is_decimal_text,
     local_date,
     pseudonymise,
@@ -134,3 +135,20 @@ def from_broker(messages: DataFrame) -> DataFrame:
         F.current_timestamp().alias("delivery_time"),
         F.lit(1).alias("delivery_attempt"),
     )
+
+
+def encode_records(records: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Wire text ``number,signature,usage,dd/MM/yyyy-HH:mm:ss`` for typed records.
+
+    The inverse of decoding: whole usage values print without a fraction,
+    a null usage as an empty field, and the event time on the local wall
+    clock of ``zone``.  Used to replay stored records onto a bus.
+    """
+    usage = F.col("usage")
+    usage_text = (F.when(usage.isNull(), F.lit(""))
+                  .when(usage == F.floor(usage), usage.cast("long").cast("string"))
+                  .otherwise(usage.cast("string")))
+    local = format_local("event_time", zone)
+    clock = F.concat(F.substring(local, 9, 2), F.lit("/"), F.substring(local, 6, 2), F.lit("/"),
+                     F.substring(local, 1, 4), F.lit("-"), F.substring(local, 12, 8))
+    return records.select(F.concat_ws(",", "number", "signature", usage_text, clock).alias("message"))
