@@ -25,12 +25,27 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app: str = "meterflow", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the recommended settings; ``conf`` overrides them."""
+# Extra settings for the long-running streams: window and late-count state
+# lives in RocksDB on local disk instead of the JVM heap, and each batch
+# checkpoints only the changes.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(app: str = "meterflow", master: str | None = None, streaming: bool = False,
+                  **conf: str) -> SparkSession:
+    """A session with the recommended settings; ``conf`` overrides them.
+
+    ``streaming`` adds the state-store settings for the monitoring streams.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    settings = {**RECOMMENDED_CONF, **(STREAMING_CONF if streaming else {}), **conf}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
