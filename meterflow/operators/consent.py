@@ -111,3 +111,12 @@ class ConsentSnapshot:
         """Rows of ``df`` whose hashed number has no row in the consent file."""
         side = self._side(self.decisions.select("number_hash"), self.rows)
         return df.join(side, df[col] == side["number_hash"], "left_anti")
+
+    def with_status(self, df: DataFrame, col: str = "number") -> DataFrame:
+        """``df`` plus ``status``: 'consenting', 'refused' (listed, not granted) or 'unlisted'."""
+        side = self._side(self.decisions.select("number_hash", "consents"), self.rows)
+        status = (F.when(side["number_hash"].isNull(), F.lit("unlisted"))
+                  .when(side["consents"], F.lit("consenting"))
+                  .otherwise(F.lit("refused")))
+        return (df.join(side, df[col] == side["number_hash"], "left")
+                .select(*[df[c] for c in df.columns], status.alias("status")))

@@ -123,6 +123,20 @@ def rejection_counts(rejected: DataFrame, zone: str = ZONE) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
+def redeliveries(bus: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Deliveries, distinct messages and re-deliveries per local delivery date.
+
+    The lake keeps every delivery, so this shows how much of a day's intake
+    the bus duplicated.
+    """
+    return bus.groupBy(local_date("delivery_time", zone).alias("delivery_date")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("message_id").alias("distinct_messages"),
+        F.count_if(F.col("delivery_attempt") > 1).alias("redeliveries"),
+        F.max("delivery_attempt").alias("max_attempt"),
+    )
+
+
 def from_broker(messages: DataFrame) -> DataFrame:
     """Map a broker connector's columns (``value``, ``offset``, ``timestamp``) onto the bus layout.
 

@@ -44,3 +44,20 @@ def unlisted_traffic(spark: SparkSession, tables: str) -> DataFrame:
                        F.min("arrival_time").alias("first_arrival"),
                        F.max("arrival_time").alias("last_arrival")))
     return catalog.consents(spark, tables).unlisted(per_number)
+
+
+def consent_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Subscribers, records and usage per arrival month by consent status.
+
+    Shows how much stored traffic the consent-filtered results can see.
+    Records are aggregated per month and subscriber before the consent
+    lookup, so the join moves one row per subscriber and month.
+    """
+    per_number = (catalog.lake(spark, tables).where(~is_stray_header())
+                  .groupBy("year", "month", "number")
+                  .agg(F.count(F.lit(1)).alias("records"), F.sum("usage").alias("total_usage")))
+    with_status = catalog.consents(spark, tables).with_status(per_number)
+    return with_status.groupBy("year", "month", "status").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.sum("records").alias("records"),
+        F.sum("total_usage").alias("total_usage"))

@@ -21,3 +21,8 @@ def malformed_messages(spark: SparkSession, tables: str) -> DataFrame:
 def rejection_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Rejected bus messages per local delivery date and reason: the ingest's error counter."""
     return ingest_ops.rejection_counts(ingest_ops.malformed_messages(catalog.bus(spark, tables)))
+
+
+def bus_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """Deliveries, distinct messages and re-deliveries per delivery date on the bus."""
+    return ingest_ops.redeliveries(catalog.bus(spark, tables))
