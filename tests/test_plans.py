@@ -66,3 +66,37 @@ def test_large_consent_side_joins_after_aggregating(spark, tables):
     logical = df._jdf.queryExecution().optimizedPlan().toString()
     # The semi-join sits above the aggregate: only alerts move to the join.
     assert logical.index("Join LeftSemi") < logical.index("Aggregate")
+
+
+def test_skewed_consent_join_is_split(spark):
+    from pyspark.sql import functions as F
+
+    from meterflow import schema
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Made-up traffic in which one subscriber sends two thirds of all rows.
+        rows = spark.range(200000).select(
+            F.md5(F.when(F.col("id") % 3 != 0, F.lit("hot"))
+                  .otherwise((F.col("id") % 5000).cast("string"))).alias("number"), "id")
+        entries = spark.range(5000).select(
+            F.col("id").alias("line_no"), F.col("id").cast("string").alias("number"),
+            F.lit("yes").alias("consent"))
+        entries = entries.unionByName(
+            spark.createDataFrame([(999999, "hot", "yes")], schema.CONSENT_ENTRIES))
+        kept = ConsentSnapshot.load(entries, broadcast_max_rows=0).keep(rows)
+        assert len(kept.collect()) == 200000
+        assert "SortMergeJoin(skew=true)" in plan_of(kept)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
