@@ -11,6 +11,7 @@ from meterflow.sinks.files import (
     export_profile,
     overwrite_partition,
     partition_path,
+    private_folder,
     write_profile_month,
     write_profiles,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "latest_per_key",
     "overwrite_partition",
     "partition_path",
+    "private_folder",
     "write_profile_month",
     "write_profiles",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PROFILE_VALUE_COLUMNS = ("number", "signature", "hour", "average_usage")
@@ -68,3 +68,19 @@ def export_profile(profile: DataFrame, root: str, year: int, month: int) -> str:
     (rows.select(*PROFILE_VALUE_COLUMNS).write.mode("overwrite")
      .partitionBy("hour").options(**CSV_EXACT).csv(path))
     return path
+
+
+def private_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` if needed and make it readable by its owner only (mode 700).
+
+    Used for the quarantine, whose rows still hold clear subscriber numbers.
+    Goes through the Hadoop file system of the path, so it works on any
+    store Spark writes to that has POSIX-style permissions.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    owner_only = jvm.org.apache.hadoop.fs.permission.FsPermission.createImmutable(0o700)
+    fs.mkdirs(hadoop_path, owner_only)
+    fs.setPermission(hadoop_path, owner_only)
+    return path

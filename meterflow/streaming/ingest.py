@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.config import ZONE
 from meterflow.functions import local_date
 from meterflow.operators.ingest import classify, lake_rows, rejected_rows
-from meterflow.sinks import overwrite_partition
+from meterflow.sinks import BatchTable, overwrite_partition, private_folder
 
 PARTITIONS = ("year", "month", "day", "ingest_run")
 BACKFILL_RUN = "backfill"
@@ -44,12 +44,23 @@ def _append_run(df: DataFrame, path: str, run: str) -> None:
      .partitionBy(*PARTITIONS).parquet(path))
 
 
+def batch_counts(classified: DataFrame) -> DataFrame:
+    """Messages per outcome ('filed' or the rejection reason) in one classified batch."""
+    outcome = F.coalesce(F.col("reason"), F.lit("filed"))
+    return classified.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("messages"))
+
+
 class IngestBatch:
-    """``foreachBatch`` writer that files one micro-batch of bus messages."""
+    """``foreachBatch`` writer that files one micro-batch of bus messages.
+
+    With ``counts`` set, the number of filed and rejected messages of every
+    batch is kept in that table, one ``batch_id`` folder per batch.
+    """
 
-    def __init__(self, lake: str, quarantine: str, zone: str = ZONE):
+    def __init__(self, lake: str, quarantine: str, counts: str | None = None, zone: str = ZONE):
         self.lake = lake
         self.quarantine = quarantine
+        self.counts = BatchTable(counts) if counts else None
         self.zone = zone
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -58,20 +69,24 @@ class IngestBatch:
             run = _run_name(batch_id)
             _append_run(lake_rows(classified, self.zone), self.lake, run)
             _append_run(_with_filing(rejected_rows(classified), self.zone), self.quarantine, run)
+            if self.counts is not None:
+                self.counts(batch_counts(classified), batch_id)
         finally:
             classified.unpersist()
 
 
 def start_ingest(bus: DataFrame, lake: str, quarantine: str, checkpoint: str,
                  every: str | None = "120 seconds", available_now: bool = False,
-                 zone: str = ZONE) -> StreamingQuery:
+                 counts: str | None = None, zone: str = ZONE) -> StreamingQuery:
     """Start the ingest query on a streaming bus DataFrame.
 
     ``every`` is the processing-time trigger (how often files are flushed);
     ``available_now`` processes what is there and stops, for backfills and
-    tests.
+    tests; ``counts`` names a table for per-batch filed/rejected counts.
+    The quarantine folder is created readable by its owner only.
     """
-    writer = (bus.writeStream.foreachBatch(IngestBatch(lake, quarantine, zone))
+    private_folder(bus.sparkSession, quarantine)
+    writer = (bus.writeStream.foreachBatch(IngestBatch(lake, quarantine, counts, zone))
               .option("checkpointLocation", checkpoint).queryName("ingest"))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -105,6 +120,7 @@ def backfill_day(bus: DataFrame, lake: str, quarantine: str, day: dt.date,
     Gives exactly the rows the stream files for that day; rejected messages
     of the day replace that day's quarantine folder.  Idempotent.
     """
+    private_folder(bus.sparkSession, quarantine)
     classified = classify(deliveries_on(bus, day, zone), zone).persist()
     try:
         part = {"year": day.year, "month": day.month, "day": day.day}
