@@ -13,6 +13,7 @@ followed by, the stream and still leave one row per delivery.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
@@ -87,7 +88,8 @@ def start_ingest(bus: DataFrame, lake: str, quarantine: str, checkpoint: str,
     """
     private_folder(bus.sparkSession, quarantine)
     writer = (bus.writeStream.foreachBatch(IngestBatch(lake, quarantine, counts, zone))
-              .option("checkpointLocation", checkpoint).queryName("ingest"))
+              .option("checkpointLocation", checkpoint)
+              .queryName(f"ingest@{hashlib.md5(checkpoint.encode()).hexdigest()[:8]}"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif every:
