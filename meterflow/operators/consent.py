@@ -63,13 +63,16 @@ class ConsentSnapshot:
     Build it with ``ConsentSnapshot.load`` at job start.  For streams pass
     ``materialise=True``: the decisions are then checkpointed, so later edits
     of the consent file apply only from the next start.
+
+    ``rows_bound`` is a proven upper bound on the number of decisions; a
+    side of the joins below is broadcast only when it is at most
+    ``broadcast_max_rows``.
     """
 
-    def __init__(self, decisions: DataFrame, rows: int, granted_rows: int,
+    def __init__(self, decisions: DataFrame, rows_bound: int,
                  broadcast_max_rows: int = BROADCAST_MAX_ROWS):
         self.decisions = decisions
-        self.rows = rows
-        self.granted_rows = granted_rows
+        self.rows_bound = rows_bound
         self.broadcast_max_rows = broadcast_max_rows
 
     @classmethod
@@ -80,17 +83,21 @@ class ConsentSnapshot:
         if materialise:
             ensure_checkpoint_dir(decisions.sparkSession)
             decisions = decisions.checkpoint(eager=True)
-        sizes = decisions.agg(F.count(F.lit(1)).alias("rows"),
-                              F.count_if("consents").alias("granted")).first()
-        return cls(decisions, sizes["rows"], sizes["granted"], broadcast_max_rows)
+        # There is at most one decision per consent-file row, and counting
+        # the rows needs no shuffle (Parquet keeps row counts in its footers).
+        # Only when that bound is too large are the decisions counted exactly.
+        bound = entries.count()
+        if bound > broadcast_max_rows:
+            bound = decisions.count()
+        return cls(decisions, bound, broadcast_max_rows)
 
     @property
     def broadcastable(self) -> bool:
-        """True when the consenting side is small enough to broadcast."""
-        return self.granted_rows <= self.broadcast_max_rows
+        """True when the decisions are proven small enough to broadcast."""
+        return self.rows_bound <= self.broadcast_max_rows
 
-    def _side(self, df: DataFrame, rows: int) -> DataFrame:
-        return F.broadcast(df) if rows <= self.broadcast_max_rows else df
+    def _side(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.broadcastable else df
 
     def granted_hashes(self) -> DataFrame:
         """``number_hash`` of every consenting subscriber."""
@@ -98,23 +105,23 @@ class ConsentSnapshot:
 
     def keep(self, df: DataFrame, col: str = "number") -> DataFrame:
         """Rows of ``df`` whose hashed number consents; never multiplies rows."""
-        side = self._side(self.granted_hashes(), self.granted_rows)
+        side = self._side(self.granted_hashes())
         return df.join(side, df[col] == side["number_hash"], "left_semi")
 
     def lookup(self, df: DataFrame, col: str = "number") -> DataFrame:
         """``df`` plus the raw resolved ``consent`` value, null when unlisted."""
-        side = self._side(self.decisions.select("number_hash", "consent"), self.rows)
+        side = self._side(self.decisions.select("number_hash", "consent"))
         return (df.join(side, df[col] == side["number_hash"], "left")
                 .select(*[df[c] for c in df.columns], side["consent"]))
 
     def unlisted(self, df: DataFrame, col: str = "number") -> DataFrame:
         """Rows of ``df`` whose hashed number has no row in the consent file."""
-        side = self._side(self.decisions.select("number_hash"), self.rows)
+        side = self._side(self.decisions.select("number_hash"))
         return df.join(side, df[col] == side["number_hash"], "left_anti")
 
     def with_status(self, df: DataFrame, col: str = "number") -> DataFrame:
         """``df`` plus ``status``: 'consenting', 'refused' (listed, not granted) or 'unlisted'."""
-        side = self._side(self.decisions.select("number_hash", "consents"), self.rows)
+        side = self._side(self.decisions.select("number_hash", "consents"))
         status = (F.when(side["number_hash"].isNull(), F.lit("unlisted"))
                   .when(side["consents"], F.lit("consenting"))
                   .otherwise(F.lit("refused")))
