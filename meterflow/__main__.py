@@ -18,11 +18,11 @@ from meterflow.plans import (
     lake_jobs,
     late_jobs,
     profile_jobs,
-    stream_jobs,
+    write_jobs,
 )
 from meterflow.session import build_session
 
-MODULES = (consent_jobs, lake_jobs, ingest_jobs, profile_jobs, alert_jobs, late_jobs, stream_jobs)
+MODULES = (consent_jobs, lake_jobs, ingest_jobs, profile_jobs, alert_jobs, late_jobs, write_jobs)
 
 
 def jobs() -> dict:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterflow.plans import alert_jobs, ingest_jobs, late_jobs
-from meterflow.plans.stream_jobs import ingest_backfill_day
+from meterflow.plans.write_jobs import ingest_backfill_day
 from tests import brute_force as bf
 from tests.compare import assert_same_rows, spark_rows
 

@@ -11,7 +11,7 @@ from meterflow.operators.lake import typed_records
 from meterflow.operators.profile import as_stored, hourly_profile
 from meterflow.plans import catalog
 from meterflow.plans.profile_table import backfill_profiles, refresh_month
-from meterflow.plans.stream_jobs import export_profile_by_hour
+from meterflow.plans.write_jobs import export_profile_by_hour
 from meterflow.sources import read_profiles, select_month
 from tests.compare import assert_same_rows, spark_rows
 
