@@ -64,11 +64,14 @@ def test_backfill_replaces_lake_months(spark, tables, stored_table):
     assert_same_rows(_rows(read_profiles(spark, stored_table)), expected, "second backfill")
 
 
-def test_export_round_trip(spark, tables):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_export_round_trip(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
     typed = typed_records(select_month(catalog.lake(spark, tables), 2025, 3))
     expected = spark_rows(hourly_profile(typed).select("number", "signature", "hour", "average_usage"))[1]
     _, got = spark_rows(export_profile_by_hour(spark, tables))
     assert_same_rows(got, expected, "export")
+    assert any(r[1] is None for r in got) and any(r[2] is None for r in got)
 
 
 def test_export_layout_and_other_months(spark, tables, tmp_path):
