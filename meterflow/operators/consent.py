@@ -15,6 +15,8 @@ line can carry a large share of all rows).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,6 +110,22 @@ class ConsentSnapshot:
         side = self._side(self.granted_hashes())
         return df.join(side, df[col] == side["number_hash"], "left_semi")
 
+    def aggregate_consenting(self, records: DataFrame,
+                             aggregate: Callable[[DataFrame], DataFrame],
+                             col: str = "number") -> DataFrame:
+        """``aggregate`` applied to the consenting rows of ``records``.
+
+        ``aggregate`` must keep ``col`` as a grouping key (or as a column of
+        kept rows).  Consent is decided per subscriber, so filtering before
+        or after such an aggregation gives the same rows: a broadcastable
+        consent side filters the records first, so less data is aggregated;
+        a large one is joined to the aggregate, which is much smaller than
+        the records and spreads the hot subscriber over its groups.
+        """
+        if self.broadcastable:
+            return aggregate(self.keep(records, col))
+        return self.keep(aggregate(records), col)
+
     def lookup(self, df: DataFrame, col: str = "number") -> DataFrame:
         """``df`` plus the raw resolved ``consent`` value, null when unlisted."""
         side = self._side(self.decisions.select("number_hash", "consent"))

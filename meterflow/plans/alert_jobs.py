@@ -46,17 +46,9 @@ def usage_alerts_exclude_late(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def windowed_usage(spark: SparkSession, tables: str) -> DataFrame:
-    """Usage and record count per consenting subscriber, category and 30-second window.
-
-    With a broadcastable consent side the records are filtered first;
-    otherwise the windowed totals are, which commutes because consent is
-    decided per subscriber.
-    """
-    consents = catalog.consents(spark, tables)
-    typed = catalog.typed_lake(spark, tables)
-    if consents.broadcastable:
-        return alert_ops.windowed_usage(consents.keep(typed))
-    return consents.keep(alert_ops.windowed_usage(typed))
+    """Usage and record count per consenting subscriber, category and 30-second window."""
+    return catalog.consents(spark, tables).aggregate_consenting(
+        catalog.typed_lake(spark, tables), alert_ops.windowed_usage)
 
 
 def alert_messages(spark: SparkSession, tables: str) -> DataFrame:

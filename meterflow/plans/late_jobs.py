@@ -29,16 +29,8 @@ def on_time_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def late_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Late records per consenting subscriber and 60-second window.
-
-    The late filter runs before the consent join; with a large consent side
-    the per-window counts are joined instead of the records.
-    """
-    consents = catalog.consents(spark, tables)
-    late = lateness.late_records(catalog.typed_lake(spark, tables))
-    if consents.broadcastable:
-        return lateness.late_counts(consents.keep(late))
-    return consents.keep(lateness.late_counts(late))
+    """Late records per consenting subscriber and 60-second window."""
+    return lateness.late_report(catalog.typed_lake(spark, tables), catalog.consents(spark, tables))
 
 
 def late_messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,8 +42,4 @@ def bus_late_report(spark: SparkSession, tables: str) -> DataFrame:
     """Late counts measured on the bus: delivery time against event time."""
     records = ingest_ops.ingest_records(catalog.bus(spark, tables))
     typed = lateness.with_delay(records, observed_at="arrival_time")
-    consents = catalog.consents(spark, tables)
-    late = lateness.late_records(typed)
-    if consents.broadcastable:
-        return lateness.late_counts(consents.keep(late))
-    return consents.keep(lateness.late_counts(late))
+    return lateness.late_report(typed, catalog.consents(spark, tables))

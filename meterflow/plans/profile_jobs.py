@@ -24,16 +24,9 @@ def hourly_profile_event_day(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hourly_profile_consenting(spark: SparkSession, tables: str) -> DataFrame:
-    """Monthly profile of consenting subscribers only.
-
-    A broadcastable consent side filters the records before profiling;
-    otherwise the finished profile, one row per key, is semi-joined.
-    """
-    consents = catalog.consents(spark, tables)
-    typed = catalog.typed_lake(spark, tables)
-    if consents.broadcastable:
-        return profile_ops.hourly_profile(consents.keep(typed))
-    return consents.keep(profile_ops.hourly_profile(typed))
+    """Monthly profile of consenting subscribers only."""
+    return catalog.consents(spark, tables).aggregate_consenting(
+        catalog.typed_lake(spark, tables), profile_ops.hourly_profile)
 
 
 def category_load(spark: SparkSession, tables: str) -> DataFrame:
