@@ -39,7 +39,12 @@ def _with_filing(rejected: DataFrame, zone: str) -> DataFrame:
                                  "day": F.dayofmonth(filed)})
 
 
-def _append_run(df: DataFrame, path: str, run: str) -> None:
+def file_run(df: DataFrame, path: str, run: str) -> None:
+    """File rows under ``year=/month=/day=/ingest_run=run`` of ``path``.
+
+    A dynamic partition overwrite: filing the same run again replaces its
+    folders, while other runs stay as they are.
+    """
     (df.withColumn("ingest_run", F.lit(run))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
@@ -68,8 +73,8 @@ class IngestBatch:
         classified = classify(batch, self.zone).persist()
         try:
             run = _run_name(batch_id)
-            _append_run(lake_rows(classified, self.zone), self.lake, run)
-            _append_run(_with_filing(rejected_rows(classified), self.zone), self.quarantine, run)
+            file_run(lake_rows(classified, self.zone), self.lake, run)
+            file_run(_with_filing(rejected_rows(classified), self.zone), self.quarantine, run)
             if self.counts is not None:
                 self.counts(batch_counts(classified), batch_id)
         finally:
