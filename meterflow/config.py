@@ -43,10 +43,11 @@ MAX_FILES_PER_TRIGGER = 2
 # The value that grants consent, compared exactly.
 CONSENT_GRANTED = "yes"
 
-# A dimension side is broadcast only when its row count is at or below this
-# bound; above it the join is a shuffle join that adaptive execution splits
-# on skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+# A consent side is broadcast only when its row count is proven at or below
+# this bound (a decision row is a 32-character hash plus a short value, so
+# about 80 MB in memory at the bound); above it the join shuffles and
+# adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 1_000_000
 
 # Printed form of window bounds in published messages.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
