@@ -37,7 +37,6 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-               .config("spark.sql.streaming.forceDeleteTempCheckpointLocation", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
