@@ -89,3 +89,10 @@ def test_export_layout_and_other_months(spark, tables, tmp_path):
                    for f in os.listdir(os.path.join(root, "year=2025", "month=3", h))
                    if f.endswith(".csv"))) as fh:
         assert fh.readline().strip() == "number,signature,average_usage"
+
+
+def test_backfill_of_an_empty_lake_changes_nothing(spark, tables, stored_table):
+    before = _rows(read_profiles(spark, stored_table))
+    empty_lake = catalog.lake(spark, tables).limit(0)
+    assert backfill_profiles(empty_lake, stored_table) == []
+    assert_same_rows(_rows(read_profiles(spark, stored_table)), before, "empty backfill")
