@@ -93,6 +93,6 @@ def test_export_layout_and_other_months(spark, tables, tmp_path):
 
 def test_backfill_of_an_empty_lake_changes_nothing(spark, tables, stored_table):
     before = _rows(read_profiles(spark, stored_table))
-    empty_lake = catalog.lake(spark, tables).limit(0)
+    empty_lake = catalog.lake(spark, tables).where(F.lit(False))
     assert backfill_profiles(empty_lake, stored_table) == []
     assert_same_rows(_rows(read_profiles(spark, stored_table)), before, "empty backfill")
