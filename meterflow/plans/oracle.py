@@ -18,12 +18,13 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
+def with_shared_views(select: str) -> str:
+    """A complete DuckDB statement: the shared views, then ``select``."""
+    shared = _strip_comments((SQL_DIR / f"{SHARED}.sql").read_text()).strip()
+    return f"WITH {shared}\n{select.strip()}"
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> complete DuckDB statement."""
-    shared = _strip_comments((SQL_DIR / f"{SHARED}.sql").read_text()).strip()
-    out = {}
-    for path in sorted(SQL_DIR.glob("*.sql")):
-        if path.stem == SHARED:
-            continue
-        out[path.stem] = f"WITH {shared}\n{path.read_text().strip()}"
-    return out
+    return {path.stem: with_shared_views(path.read_text())
+            for path in sorted(SQL_DIR.glob("*.sql")) if path.stem != SHARED}
