@@ -49,5 +49,11 @@ CONSENT_GRANTED = "yes"
 # adaptive execution splits skewed keys.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# A subscriber is hot when it carries more than this share of all records;
+# at most 1 / HOT_SHARE subscribers can be hot.  Their rows are spread over
+# SALT_BUCKETS join keys when a consent join has to shuffle.
+HOT_SHARE = 0.01
+SALT_BUCKETS = 32
+
 # Printed form of window bounds in published messages.
 MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"

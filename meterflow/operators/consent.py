@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.config import BROADCAST_MAX_ROWS, CONSENT_GRANTED
+from meterflow.config import BROADCAST_MAX_ROWS, CONSENT_GRANTED, HOT_SHARE, SALT_BUCKETS
 from meterflow.functions import pseudonymise
 from meterflow.session import ensure_checkpoint_dir
 
@@ -59,6 +59,38 @@ def consent_conflicts(entries: DataFrame, granted: str = CONSENT_GRANTED) -> Dat
         F.col("resolved").eqNullSafe(granted).alias("consents"))
 
 
+def hot_numbers(records: DataFrame, share: float = HOT_SHARE, col: str = "number") -> DataFrame:
+    """Numbers that carry more than ``share`` of all rows of ``records``.
+
+    At most ``1 / share`` numbers can each exceed that share, so the result
+    is proven small enough to broadcast.  Counts are exact: one count and
+    one aggregation with map-side combine.  Compute it from recent traffic
+    and reuse it, since hot subscribers change slowly.
+    """
+    total = records.count()
+    return (records.groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > F.lit(share * total)).select(col))
+
+
+def _salted_semi_join(df: DataFrame, col: str, granted: DataFrame, hot: DataFrame,
+                      buckets: int) -> DataFrame:
+    hot_keys = F.broadcast(hot.select(F.col(hot.columns[0]).alias("_hot")).distinct())
+    flagged = df.join(hot_keys, df[col] == hot_keys["_hot"], "left")
+    salt = F.when(F.col("_hot").isNotNull(),
+                  F.pmod(F.xxhash64(*[df[c] for c in df.columns]), F.lit(buckets)).cast("int")
+                  ).otherwise(F.lit(0))
+    salted = flagged.select(*[df[c] for c in df.columns], salt.alias("_salt"))
+    hot_granted = (granted.join(hot_keys, granted["number_hash"] == hot_keys["_hot"], "left_semi")
+                   .select("number_hash", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+                           .alias("_salt")))
+    cold_granted = (granted.join(hot_keys, granted["number_hash"] == hot_keys["_hot"], "left_anti")
+                    .select("number_hash", F.lit(0).alias("_salt")))
+    side = cold_granted.unionByName(hot_granted)
+    return (salted.join(side, (salted[col] == side["number_hash"]) & (salted["_salt"] == side["_salt"]),
+                        "left_semi")
+            .drop("_salt"))
+
+
 class ConsentSnapshot:
     """Resolved consent decisions, fixed for the lifetime of one job.
 
@@ -105,10 +137,22 @@ class ConsentSnapshot:
         """``number_hash`` of every consenting subscriber."""
         return self.decisions.where("consents").select("number_hash")
 
-    def keep(self, df: DataFrame, col: str = "number") -> DataFrame:
-        """Rows of ``df`` whose hashed number consents; never multiplies rows."""
-        side = self._side(self.granted_hashes())
-        return df.join(side, df[col] == side["number_hash"], "left_semi")
+    def keep(self, df: DataFrame, col: str = "number", hot: DataFrame | None = None,
+             salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+        """Rows of ``df`` whose hashed number consents; never multiplies rows.
+
+        ``hot`` lists hashed numbers that carry a large share of the rows
+        (see ``hot_numbers``).  When the consent side is too large to
+        broadcast, a plain shuffle join would send all rows of such a number
+        to one task; with ``hot`` given, those rows are spread over
+        ``salt_buckets`` join keys and only their consent rows are
+        replicated to match.  Streams need this most, since adaptive
+        execution does not split skewed partitions inside micro-batches.
+        """
+        if self.broadcastable or hot is None:
+            side = self._side(self.granted_hashes())
+            return df.join(side, df[col] == side["number_hash"], "left_semi")
+        return _salted_semi_join(df, col, self.granted_hashes(), hot, salt_buckets)
 
     def aggregate_consenting(self, records: DataFrame,
                              aggregate: Callable[[DataFrame], DataFrame],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -14,6 +15,7 @@ from meterflow.operators.profile import hourly_profile
 from meterflow.plans import catalog
 from meterflow.plans import profile_jobs
 from meterflow.sources import read_lake, select_month
+from tests.compare import assert_same_rows, spark_rows
 
 
 def plan_of(df) -> str:
@@ -101,3 +103,35 @@ def test_skewed_consent_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_hot_numbers_are_few_and_exact(spark, tables):
+    from meterflow.operators.consent import hot_numbers
+    lake = catalog.lake(spark, tables)
+    share = 0.05
+    hot = {r[0] for r in hot_numbers(lake, share).collect()}
+    total = lake.count()
+    counts = {r[0]: r[1] for r in lake.groupBy("number").count().collect()}
+    assert hot == {n for n, c in counts.items() if c > share * total}
+    assert 0 < len(hot) <= 1 / share
+
+
+def test_salted_consent_join_keeps_the_same_rows_and_spreads_hot_rows(spark, tables):
+    from pyspark.sql import functions as F
+
+    from meterflow.operators.consent import hot_numbers
+    lake = catalog.lake(spark, tables)
+    entries = catalog.consent_entries(spark, tables)
+    small = ConsentSnapshot.load(entries)
+    large = ConsentSnapshot.load(entries, broadcast_max_rows=0)
+    hot = hot_numbers(lake, 0.05)
+    plain = spark_rows(small.keep(lake))[1]
+    salted_df = large.keep(lake, hot=hot)
+    assert_same_rows(spark_rows(salted_df)[1], plain, "salted semi-join")
+    # The shuffle join is keyed on (number, salt), so a hot number's rows
+    # spread over the salt buckets instead of one task.
+    plan = plan_of(salted_df)
+    assert re.search(r"Left keys \[2\]: \[number#\d+, _salt#\d+\]\s+Right keys \[2\]: \[number_hash#\d+, _salt#\d+\]", plan), plan
+    hot_rows = lake.join(F.broadcast(hot), "number", "left_semi")
+    salts = hot_rows.select(F.pmod(F.xxhash64(*[hot_rows[c] for c in hot_rows.columns]), F.lit(32)))
+    assert salts.distinct().count() > 16
