@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators.consent import consent_conflicts as conflicts
-from meterflow.operators.consent import resolve_consents
+from meterflow.operators.consent import hot_numbers, resolve_consents
 from meterflow.operators.lake import is_stray_header
 from meterflow.plans import catalog
 
@@ -61,3 +61,13 @@ def consent_coverage(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.lit(1)).alias("subscribers"),
         F.sum("records").alias("records"),
         F.sum("total_usage").alias("total_usage"))
+
+
+def hot_subscribers(spark: SparkSession, tables: str, share: float = 0.01) -> DataFrame:
+    """Subscribers carrying more than 1% of all stored records (gateway lines and the like).
+
+    At most 100 can qualify, so the list can always be broadcast; streams
+    use it to salt the consent join.
+    """
+    lake = catalog.lake(spark, tables).where(~is_stray_header())
+    return hot_numbers(lake, share)

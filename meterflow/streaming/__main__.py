@@ -3,6 +3,7 @@
     python -m meterflow.streaming --lake PATH --consents PATH --out PATH
         [--bus PATH --quarantine PATH]      also run the ingest into --lake
         [--late-mode complete|update] [--max-ahead-seconds N] [--available-now]
+        [--hot PATH]                        salt the consent join for these numbers
 
 Consents are read once at start (Parquet with ``line_no, number, consent``,
 or a headed ``number,consent`` CSV when the path ends in ``.csv``).  With
@@ -33,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--quarantine")
     parser.add_argument("--late-mode", choices=["complete", "update"], default="complete")
     parser.add_argument("--max-ahead-seconds", type=int, default=None)
+    parser.add_argument("--hot", help="Parquet list of hot hashed numbers (column number)")
     parser.add_argument("--available-now", action="store_true",
                         help="process what is there and stop")
     parser.add_argument("--master", default=None)
@@ -53,9 +55,10 @@ def main(argv: list[str] | None = None) -> int:
                else read_consent_entries(spark, args.consents))
     consents = ConsentSnapshot.load(entries, materialise=True)
     records = typed_records(stream_lake(spark, args.lake, ingested=bool(args.bus)))
+    hot = spark.read.schema("number string").parquet(args.hot) if args.hot else None
     queries += start_monitor(records, consents, MonitorFolders(args.out),
                              late_mode=args.late_mode, available_now=args.available_now,
-                             max_ahead_seconds=args.max_ahead_seconds)
+                             max_ahead_seconds=args.max_ahead_seconds, hot=hot)
     await_all(spark, queries)
     return 0
 
