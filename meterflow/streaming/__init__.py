@@ -6,6 +6,9 @@
   report stream (complete or update mode) over one consent-filtered lake
   stream, each with its sinks.
 
+``python -m meterflow.streaming`` runs the ingest and the monitor as one
+long-running application.
+
 Every query has a checkpoint; outputs are keyed on the micro-batch id so a
 restart neither loses nor repeats rows.
 """
