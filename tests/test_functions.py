@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterflow.functions import format_local, local_date, local_hour, parse_wall_clock
 from meterflow.operators.consent import ConsentSnapshot, consent_conflicts, resolve_consents
-from tests.brute_force import md5
+from tests.brute_force import consent_decisions, md5
 from tests.builders import consent_df
 
 UTC = dt.timezone.utc
@@ -89,3 +91,28 @@ def test_consent_snapshot_survives_source_change(spark, tmp_path):
     snap = ConsentSnapshot.load(spark.read.parquet(path), materialise=True)
     consent_df(spark, [("1", "no")]).write.mode("overwrite").parquet(path)
     assert [r[0] for r in snap.granted_hashes().collect()] == [md5("1")]
+
+
+# Made-up consent files: a few numbers (with blank and '+' variants) and values.
+consent_files = st.lists(st.tuples(
+    st.sampled_from(["100", "200", " 100", "+100", "300", None]),
+    st.sampled_from(["yes", "no", "YES", " yes", "", None]),
+), min_size=1, max_size=30)
+
+
+@settings(max_examples=12, deadline=None)
+@given(consent_files)
+def test_consent_rules_match_plain_python(spark, pairs):
+    entries = consent_df(spark, pairs)
+    rows = [{"line_no": i + 1, "number": n, "consent": c} for i, (n, c) in enumerate(pairs)]
+    expected = {n: (h, c, ok) for n, (h, c, ok) in consent_decisions(rows).items()}
+    got = {r["number"]: (r["number_hash"], r["consent"], r["consents"])
+           for r in resolve_consents(entries).collect()}
+    assert got == expected
+    by_number: dict = {}
+    for row in rows:
+        if row["number"] is not None:
+            by_number.setdefault(row["number"], []).append(row["consent"])
+    expected_conflicts = {n: (len(v), len(set(v)), expected[n][1], expected[n][2])
+                          for n, v in by_number.items() if len(set(v)) > 1}
+    assert {r["number"]: tuple(r)[1:] for r in consent_conflicts(entries).collect()} == expected_conflicts
