@@ -7,13 +7,13 @@ runs over words or characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -26,11 +26,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, list[str]]]:
-    """The texts in order, in chunks of about a million characters, with each chunk's start.
+def chunks(texts: pa.Array | pa.ChunkedArray, most: int = 1 << 30) -> Iterator[tuple[int, list[str]]]:
+    """The texts in order, in chunks of about ``CHUNK_CHARS`` characters, with each chunk's start.
 
-    Null texts come back empty.  One longer text is a chunk of its own, so memory is
-    bounded by the longest text.
+    A chunk holds at most ``most`` texts.  Null texts come back empty.  One longer text is a
+    chunk of its own, so memory is bounded by the longest text.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -39,6 +39,7 @@ def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, list[str]]]
     while start < len(texts):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_CHARS, side="right")))
+        stop = min(stop, start + most)
         yield start, [t or "" for t in texts.slice(start, stop - start).to_pylist()]
         start = stop
 
@@ -86,19 +87,20 @@ def word_shingles(texts: list[str], words: int = 5) -> tuple[np.ndarray, np.ndar
     return text[kept], shingle[kept]
 
 
-def char_ngrams(texts: list[str], n: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, bucket) of every run of ``n`` characters, hashed into ``buckets`` (a power of two).
+def char_ngrams(texts: list[str], lengths: Sequence[int],
+                buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in turn, (text number, bucket) of every run of that many characters, in text order.
 
-    Letters are lower-cased.  Runs do not cross from one text into the next.
+    Runs are hashed into ``buckets``, a power of two.  Letters are lower-cased.  Runs do not
+    cross from one text into the next.
     """
     codes, owner = _codes([t.lower() for t in texts])
-    size = len(codes) - n + 1
-    if size <= 0:
-        return np.empty(0, np.int32), np.empty(0, np.int64)
-    hashed = np.zeros(size, np.uint32)
-    for k in range(n):
-        hashed = (hashed ^ codes[k: k + size]) * np.uint32(0x9E3779B1)
+    hashed = np.zeros(len(codes), np.uint32)
+    for length in range(1, max(lengths) + 1):
+        size = max(len(codes) - length + 1, 0)
+        hashed = (hashed[:size] ^ codes[len(codes) - size:]) * np.uint32(0x9E3779B1)
         hashed ^= hashed >> np.uint32(15)
-    hashed *= np.uint32(0x85EBCA6B)
-    kept = owner[:size] == owner[n - 1:]
-    return owner[:size][kept], (hashed[kept] >> np.uint32(32 - buckets.bit_length() + 1)).astype(np.int64)
+        if length in lengths:
+            kept = owner[:size] == owner[len(owner) - size:]
+            bucket = (hashed * np.uint32(0x85EBCA6B)) >> np.uint32(33 - buckets.bit_length())
+            yield owner[:size][kept], bucket[kept].astype(np.int64)
