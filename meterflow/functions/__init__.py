@@ -18,6 +18,7 @@ from meterflow.functions.clock import (
 from meterflow.functions.wire import (
     is_decimal_text,
     mask_number,
+    plain_decimal,
     pseudonymise,
     wire_fields,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "local_seconds",
     "mask_number",
     "parse_wall_clock",
+    "plain_decimal",
     "pseudonymise",
     "seconds_between",
     "wire_fields",

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from meterflow.config import ZONE
 
 # Exactly two-digit day and month, four-digit year, two-digit time fields.
-WALL_CLOCK_PATTERN = r"^\d{2}/\d{2}/\d{4}-\d{2}:\d{2}:\d{2}$"
+# \z, unlike $, does not match before a final line break.
+WALL_CLOCK_PATTERN = r"^\d{2}/\d{2}/\d{4}-\d{2}:\d{2}:\d{2}\z"
 
 _SECONDS_PER_DAY = 86400
 

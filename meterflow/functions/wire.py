@@ -9,7 +9,7 @@ from meterflow.config import WIRE_SEPARATOR
 
 # Optional sign, digits with an optional fraction, or a bare fraction.
 # Excludes NaN, infinity, exponents, blanks and any other text.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,6 +36,24 @@ def wire_fields(text: Column | str) -> Column:
     return F.split(_col(text), WIRE_SEPARATOR, -1)
 
 
+def plain_decimal(number: Column | str) -> Column:
+    """A finite number as plain decimal text, never with an exponent; null stays null.
+
+    It has the fewest digits that read back as the same value, and no point if it is whole.
+    The exponent of the usual text only tells where the point goes.
+    """
+    text = F.abs(_col(number)).cast("string")
+    digits = F.rtrim(F.regexp_replace(F.regexp_extract(text, r"^([\d.]+)", 1), r"\.", ""), F.lit("0"))
+    whole = (F.length(F.regexp_extract(text, r"^(\d+)", 1))
+             + F.coalesce(F.regexp_extract(text, r"E(-?\d+)", 1).try_cast("int"), F.lit(0)))
+    zeros = lambda count: F.repeat(F.lit("0"), F.greatest(count, F.lit(0)))
+    before = F.concat(F.substring(digits, F.lit(1), F.greatest(whole, F.lit(0))), zeros(whole - F.length(digits)))
+    after = F.concat(zeros(-whole), F.substring(digits, F.greatest(whole, F.lit(0)) + 1, F.length(digits)))
+    shown = F.regexp_replace(F.concat(before, F.lit("."), after), r"^0+(?=\d)", "")
+    shown = F.regexp_replace(F.regexp_replace(shown, r"^\.", "0."), r"\.$", "")
+    return F.concat(F.when(_col(number) < 0, "-").otherwise(""), shown)
+
+
 def is_decimal_text(text: Column | str) -> Column:
     """True when the text is a finite plain decimal number."""
     return _col(text).rlike(DECIMAL_PATTERN)

@@ -18,11 +18,15 @@ from meterflow.functions import (
     format_local,
     is_decimal_text,
     local_date,
+    plain_decimal,
     pseudonymise,
     wire_fields,
     with_wall_clock,
 )
 
+# Room for a topic's partition number in a message id.
+MAX_BROKER_PARTITIONS = 1 << 16
+
 # Rejection reasons, in the order they are tested.
 REASONS = ("encoding", "header", "field_count", "usage", "timestamp")
 
@@ -60,12 +64,13 @@ def _readable(text: Column) -> Column:
     return F.make_valid_utf8(text)
 
 
-def decode_messages(bus: DataFrame, zone: str = ZONE) -> DataFrame:
+def decode_messages(bus: DataFrame, zone: str = ZONE, kept: tuple[str, ...] = ()) -> DataFrame:
     """Every message with its fields in clear, or its text when it does not decode.
 
     Valid bodies give ``number, signature, usage, event_time`` and a null
     ``corrupt``; any other body gives null fields and ``corrupt`` holding the
-    body with invalid UTF-8 sequences replaced by U+FFFD.
+    body with invalid UTF-8 sequences replaced by U+FFFD.  The columns named
+    in ``kept`` come back too.
     """
     c = classify(bus, zone)
     ok = F.col("reason").isNull()
@@ -76,14 +81,23 @@ def decode_messages(bus: DataFrame, zone: str = ZONE) -> DataFrame:
         F.when(ok, F.col("_usage")).alias("usage"),
         F.when(ok, F.col("_event_time")).alias("event_time"),
         F.when(~ok, _readable(F.col("_text"))).alias("corrupt"),
+        *kept,
     )
 
 
-def lake_rows(classified: DataFrame, zone: str = ZONE) -> DataFrame:
+def delivery_key() -> Column:
+    """A digest that tells one delivery of a message from every other."""
+    parts = ("message_id", F.unix_micros("publish_time"), F.unix_micros("delivery_time"), "delivery_attempt", F.md5("data"))
+    texts = [F.coalesce((F.col(p) if isinstance(p, str) else p).cast("string"), F.lit("")) for p in parts]
+    return F.md5(F.concat_ws("|", *texts))
+
+
+def lake_rows(classified: DataFrame, zone: str = ZONE, *kept: str) -> DataFrame:
     """Valid messages as pseudonymised lake rows filed by local delivery date.
 
     Each delivery gives one row: re-deliveries are kept because records
-    carry no id that would tell a re-delivery from a genuine repeat.
+    carry no id that would tell a re-delivery from a genuine repeat.  The
+    columns named in ``kept`` follow the lake's own.
     """
     filed = local_date("delivery_time", zone)
     return classified.where(F.col("reason").isNull()).select(
@@ -95,15 +109,17 @@ def lake_rows(classified: DataFrame, zone: str = ZONE) -> DataFrame:
         F.year(filed).alias("year"),
         F.month(filed).alias("month"),
         F.dayofmonth(filed).alias("day"),
+        *kept,
     )
 
 
-def rejected_rows(classified: DataFrame) -> DataFrame:
-    """Rejected messages for the quarantine: id, delivery time, raw text, reason."""
+def rejected_rows(classified: DataFrame, *kept: str) -> DataFrame:
+    """Rejected messages for the quarantine: id, delivery time, raw text, reason, and ``kept``."""
     return classified.where(F.col("reason").isNotNull()).select(
         "message_id", "delivery_time",
         _readable(F.col("_text")).alias("raw"),
         "reason",
+        *kept,
     )
 
 
@@ -138,12 +154,12 @@ def redeliveries(bus: DataFrame, zone: str = ZONE) -> DataFrame:
 
 
 def from_broker(messages: DataFrame) -> DataFrame:
-    """Map a broker connector's columns (``value``, ``offset``, ``timestamp``) onto the bus layout.
+    """Map a broker connector's columns (``value``, ``partition``, ``offset``, ``timestamp``) onto the bus layout.
 
-    The delivery time is the processing time of the micro-batch.
+    Offsets repeat across a topic's partitions, so the message id joins both.  The delivery time is the processing time of the micro-batch.
     """
     return messages.select(
-        F.col("offset").cast("long").alias("message_id"),
+        (F.col("offset") * MAX_BROKER_PARTITIONS + F.col("partition")).cast("long").alias("message_id"),
         F.col("value").cast("binary").alias("data"),
         F.col("timestamp").alias("publish_time"),
         F.current_timestamp().alias("delivery_time"),
@@ -155,14 +171,11 @@ def encode_records(records: DataFrame, zone: str = ZONE) -> DataFrame:
     """Wire text ``number,signature,usage,dd/MM/yyyy-HH:mm:ss`` for typed records.
 
     The inverse of decoding: whole usage values print without a fraction,
-    a null usage as an empty field, and the event time on the local wall
-    clock of ``zone``.  Used to replay stored records onto a bus.
+    others as plain decimals without an exponent, a null signature or usage
+    as an empty field, and the event time on the local wall clock of ``zone``.  Used to replay stored records onto a bus.
     """
-    usage = F.col("usage")
-    usage_text = (F.when(usage.isNull(), F.lit(""))
-                  .when(usage == F.floor(usage), usage.cast("long").cast("string"))
-                  .otherwise(usage.cast("string")))
     local = format_local("event_time", zone)
     clock = F.concat(F.substring(local, 9, 2), F.lit("/"), F.substring(local, 6, 2), F.lit("/"),
                      F.substring(local, 1, 4), F.lit("-"), F.substring(local, 12, 8))
-    return records.select(F.concat_ws(",", "number", "signature", usage_text, clock).alias("message"))
+    return records.select(F.concat_ws(
+        ",", "number", F.coalesce("signature", F.lit("")), F.coalesce(plain_decimal("usage"), F.lit("")), clock).alias("message"))

@@ -9,6 +9,7 @@ adding to it.
 
 from meterflow.sinks.files import (
     export_profile,
+    make_folder,
     overwrite_partition,
     partition_path,
     private_folder,
@@ -30,6 +31,7 @@ __all__ = [
     "FolderSink",
     "export_profile",
     "latest_per_key",
+    "make_folder",
     "overwrite_partition",
     "partition_path",
     "private_folder",

@@ -26,12 +26,14 @@ def overwrite_partition(df: DataFrame, table: str, partition: dict, fmt: str = "
     """Replace exactly one partition of ``table`` with ``df``.
 
     The partition is named explicitly, so it is replaced even when ``df`` is
-    empty (a dynamic overwrite would leave the old rows in place).  The
+    empty (a dynamic overwrite would leave the old rows in place, so the
+    session's overwrite mode is not used).  The
     partition columns are dropped from the data since the path carries
     them.  Returns the partition folder.
     """
     path = partition_path(table, partition)
-    writer = df.drop(*partition).write.mode("overwrite").format(fmt).options(**options)
+    writer = (df.drop(*partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
+              .format(fmt).options(**options))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -66,10 +68,18 @@ def export_profile(profile: DataFrame, root: str, year: int, month: int) -> str:
     rows = profile.where((F.col("year") == year) & (F.col("month") == month))
     path = partition_path(root, {"year": year, "month": month})
     (rows.select(*PROFILE_VALUE_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static")
      .partitionBy("hour").options(**CSV_EXACT).csv(path))
     return path
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` if needed, on whichever file system it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+    return path
+
+
 def private_folder(spark: SparkSession, path: str) -> str:
     """Create ``path`` if needed and make it readable by its owner only (mode 700).
 

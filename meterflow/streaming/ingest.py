@@ -3,17 +3,26 @@
 Each micro-batch is decoded once (cached), then its valid rows are filed
 into the lake under ``year=/month=/day=/ingest_run=`` of their local
 delivery date and its rejected rows into the quarantine with the same
-layout.  The run value is the micro-batch id, so a batch replayed after a
-failure overwrites its own folders: with the checkpoint this gives each
-delivery exactly one lake row.  A one-day batch backfill replaces the whole
-day folder with a single ``backfill`` run, so it can follow, or be
-followed by, the stream and still leave one row per delivery.
+layout.  The run value names the query and the micro-batch, so a batch
+replayed after a failure overwrites its own folders, and two queries never
+touch each other's.
+
+Every row carries its delivery's key.  Before a run files rows, it leaves out
+deliveries that another query or a backfill has filed.  Streams, restarts
+with a new checkpoint and one-day backfills can so follow each other in any
+order, and the lake holds one row per delivery.  Files already there stay,
+so a stream that tails the lake reads every record once.  Two runs that file
+the same deliveries at the same moment do not see each other; run a backfill
+for days that the stream has left behind.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
+from functools import reduce
+from operator import or_
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
@@ -22,15 +31,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.config import ZONE
 from meterflow.functions import local_date
-from meterflow.operators.ingest import classify, lake_rows, rejected_rows
-from meterflow.sinks import BatchTable, overwrite_partition, private_folder
+from meterflow.operators.ingest import classify, delivery_key, lake_rows, rejected_rows
+from meterflow.sinks import BatchTable, make_folder, private_folder
 
 PARTITIONS = ("year", "month", "day", "ingest_run")
-BACKFILL_RUN = "backfill"
+_KEYS = "delivery string, year int, month int, day int, ingest_run string"
 
 
-def _run_name(batch_id: int) -> str:
-    return f"stream-{batch_id:012d}"
+def _query_name(batch: DataFrame) -> str:
+    """The streaming query's own id, which its checkpoint keeps over restarts."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{query}"
 
 
 def _with_filing(rejected: DataFrame, zone: str) -> DataFrame:
@@ -50,12 +61,34 @@ def file_run(df: DataFrame, path: str, run: str) -> None:
      .partitionBy(*PARTITIONS).parquet(path))
 
 
+def unfiled(df: DataFrame, path: str, query: str) -> DataFrame:
+    """The rows whose delivery no run but those of ``query`` has filed under ``path``.
+
+    Only keys filed under the rows' own days are read, and a query that has the lake to
+    itself reads none.
+    """
+    days = [tuple(r) for r in df.select("year", "month", "day").distinct().collect()]
+    if not days:
+        return df
+    same_day = reduce(or_, [(F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) for y, m, d in days])
+    filed = (df.sparkSession.read.schema(_KEYS).parquet(path)
+             .where(same_day & ~F.startswith("ingest_run", F.lit(query))))
+    return df.join(filed, ["year", "month", "day", "delivery"], "left_anti").select(df.columns)
+
+
 def batch_counts(classified: DataFrame) -> DataFrame:
     """Messages per outcome ('filed' or the rejection reason) in one classified batch."""
     outcome = F.coalesce(F.col("reason"), F.lit("filed"))
     return classified.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("messages"))
 
 
+def _filed_rows(classified: DataFrame, lake: str, quarantine: str, zone: str) -> list[tuple[DataFrame, str]]:
+    """The rows for the lake and for the quarantine, each with its delivery's key."""
+    keyed = classified.withColumn("delivery", delivery_key())
+    return [(lake_rows(keyed, zone, "delivery"), lake),
+            (_with_filing(rejected_rows(keyed, "delivery"), zone), quarantine)]
+
+
 class IngestBatch:
     """``foreachBatch`` writer that files one micro-batch of bus messages.
 
@@ -71,10 +104,10 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         classified = classify(batch, self.zone).persist()
+        query = _query_name(batch)
         try:
-            run = _run_name(batch_id)
-            file_run(lake_rows(classified, self.zone), self.lake, run)
-            file_run(_with_filing(rejected_rows(classified), self.zone), self.quarantine, run)
+            for rows, path in _filed_rows(classified, self.lake, self.quarantine, self.zone):
+                file_run(unfiled(rows, path, query), path, f"{query}-{batch_id:012d}")
             if self.counts is not None:
                 self.counts(batch_counts(classified), batch_id)
         finally:
@@ -89,8 +122,10 @@ def start_ingest(bus: DataFrame, lake: str, quarantine: str, checkpoint: str,
     ``every`` is the processing-time trigger (how often files are flushed);
     ``available_now`` processes what is there and stops, for backfills and
     tests; ``counts`` names a table for per-batch filed/rejected counts.
-    The quarantine folder is created readable by its owner only.
+    The lake's folder is created, so that streams can tail it before the first
+    message; the quarantine folder is readable by its owner only.
     """
+    make_folder(bus.sparkSession, lake)
     private_folder(bus.sparkSession, quarantine)
     writer = (bus.writeStream.foreachBatch(IngestBatch(lake, quarantine, counts, zone))
               .option("checkpointLocation", checkpoint)
@@ -122,18 +157,17 @@ def deliveries_on(bus: DataFrame, day: dt.date, zone: str = ZONE) -> DataFrame:
 
 def backfill_day(bus: DataFrame, lake: str, quarantine: str, day: dt.date,
                  zone: str = ZONE) -> None:
-    """Re-ingest one local delivery day in batch, replacing that day's folders.
+    """Re-ingest one local delivery day in batch, filing what the lake lacks.
 
-    Gives exactly the rows the stream files for that day; rejected messages
-    of the day replace that day's quarantine folder.  Idempotent.
+    The day then has exactly the rows the stream files for it, in the lake and in the
+    quarantine, whatever part of it was there before.  Running it again changes nothing.
     """
+    make_folder(bus.sparkSession, lake)
     private_folder(bus.sparkSession, quarantine)
+    run = f"backfill-{uuid.uuid4().hex}"
     classified = classify(deliveries_on(bus, day, zone), zone).persist()
     try:
-        part = {"year": day.year, "month": day.month, "day": day.day}
-        for rows, path in ((lake_rows(classified, zone), lake),
-                           (_with_filing(rejected_rows(classified), zone), quarantine)):
-            overwrite_partition(rows.withColumn("ingest_run", F.lit(BACKFILL_RUN)), path, part,
-                                partition_by=("ingest_run",))
+        for rows, path in _filed_rows(classified, lake, quarantine, zone):
+            file_run(unfiled(rows, path, run), path, run)
     finally:
         classified.unpersist()

@@ -8,8 +8,8 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from meterflow.plans import alert_jobs, ingest_jobs, late_jobs
-from meterflow.plans.write_jobs import ingest_backfill_day
+from meterflow.plans import alert_jobs, catalog, ingest_jobs, late_jobs
+from meterflow.plans.write_jobs import ingest_backfill_day, ingest_recovery
 from tests import brute_force as bf
 from tests.compare import assert_same_rows, spark_rows
 
@@ -113,3 +113,15 @@ def test_bus_late_report(spark, folder):
     _, got = spark_rows(late_jobs.bus_late_report(spark, folder))
     assert_same_rows(got, expected, "bus_late_report")
     assert expected, "the tables hold late bus records"
+
+
+def test_replayed_lines_give_back_every_record(spark, tables_mid):
+    typed = catalog.typed_lake(spark, tables_mid).where("event_time is not null").fillna({"signature": ""})
+    columns = ["number", "signature", "usage", "event_time"]
+    back = ingest_jobs.wire_round_trip(spark, tables_mid)
+    assert_same_rows(spark_rows(back.select(columns))[1], spark_rows(typed.select(columns))[1], "round trip")
+
+
+def test_recovered_lake_equals_a_plain_ingest(spark, tables):
+    expected = ingest_jobs.ingest_ops.ingest_records(catalog.bus(spark, tables))
+    assert_same_rows(spark_rows(ingest_recovery(spark, tables))[1], spark_rows(expected)[1], "recovery")
