@@ -7,10 +7,12 @@ weighted Jaccard similarity reaches the threshold are linked.  A group is a set
 connected by links.
 
 Documents with the same bag are collapsed first, so copies cost nothing further.  Within a
-bucket, documents are not all compared with each other: each is compared with the bucket's
-``LEADERS`` best-connected members, those that share most buckets with others.  Copies that
-were edited apart stay closest to their common source, and the source, or the copy nearest
-to it, is the best-connected one.
+bucket, documents are first compared with the ``LEADERS`` best-connected members only, those
+that share most buckets with others.  Copies that were edited apart stay closest to their
+common source, so this joins nearly all of a large group.  Members that are still apart from
+most of their bucket are then compared with everyone in it who is in another group and has
+enough shingles in common with any other document to be alike.  Pairs left out are within one
+group already or cannot be alike, so no group is missed.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
 LEADERS = 4
-_SIGNED = "doc_id bigint, bag_a bigint, bag_b bigint, bands array<bigint>"
+_SIGNED = "doc_id bigint, length bigint, bag_a bigint, bag_b bigint, bands array<bigint>"
 
 
 def bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,8 +61,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flat = pa.array(np.ascontiguousarray(band).reshape(-1).view(np.int64))
             offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(start, len(texts)), *digests, pa.ListArray.from_arrays(offsets, flat)],
-                names=["doc_id", "bag_a", "bag_b", "bands"])
+                [batch.column(0).slice(start, len(texts)), pa.array(np.bincount(text, count, len(texts)).astype(np.int64)),
+                 *digests, pa.ListArray.from_arrays(offsets, flat)],
+                names=["doc_id", "length", "bag_a", "bag_b", "bands"])
 
 
 def similarity(a: list[str], b: list[str]) -> np.ndarray:
@@ -86,6 +89,46 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["a", "b", "similarity"])
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, texts in chunks(batch.column(1)):
+            text, shingle, count = bags(texts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(start + text)), pa.array(shingle.view(np.int64)), pa.array(count)],
+                names=["doc_id", "shingle", "times"])
+
+
+def own_shingles(docs: DataFrame) -> DataFrame:
+    """(doc_id, own): how many shingles a document has that no other one has; none gives no row."""
+    spread = docs.select("doc_id", "text").mapInArrow(_spread, "doc_id bigint, shingle bigint, times bigint")
+    return (spread.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"),
+                                          F.max("times").alias("times"))
+            .where("doc_id = last").groupBy("doc_id").agg(F.sum("times").alias("own")))
+
+
+def pairs_apart(located: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): the pairs in a common bucket that may be alike but belong to different parts.
+
+    ``located`` lists (bucket, doc_id, part, largest, length, common): a document's part and its
+    bucket's largest one, its number of shingles, and at most how many of them any other
+    document has.  Two alike documents share at least ``least`` of their joint length, which
+    ``common`` has to allow.  That bounds the length of possible partners, and documents are
+    joined by classes of length within these bounds.  A document edited so much that it has
+    no possible partner is not joined at all, and neither is a largest part with itself.
+    """
+    least = threshold / (1 + threshold)
+    step = lambda length: F.floor(F.log(length) * 20).cast("int")
+    shortest, longest = F.col("length") * threshold - 0.5, F.col("common") / least - F.col("length") + 0.5
+    outside = (located.where((F.col("part") != F.col("largest")) & (longest >= shortest))
+               .select("bucket", F.col("doc_id").alias("one"), F.col("part").alias("own"),
+                       F.col("length").alias("one_length"), F.col("common").alias("one_common"),
+                       F.explode(F.sequence(step(F.greatest(shortest, F.lit(0.5))), step(longest))).alias("class")))
+    possible = F.least("one_common", "common") + 1e-6 >= least * (F.col("one_length") + F.col("length"))
+    return (outside.join(located.withColumn("class", step(F.col("length"))), ["bucket", "class"])
+            .where((F.col("part") != F.col("own")) & possible)
+            .select(F.least("one", "doc_id").alias("a"), F.greatest("one", "doc_id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """(doc_id, group_id, group_size): every document with the smallest id of its group.
 
@@ -119,14 +162,39 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
                  .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
                  .distinct(), "pairs")
 
-    compared = (pairs.join(docs.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-                .join(docs.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
-                .select("a", "b", "text_a", "text_b")
-                .mapInArrow(_verify, "a bigint, b bigint, similarity double"))
-    links = save(compared.where(F.col("similarity") >= threshold).select("a", "b"), "links")
-    grouped = connected_components(links)
-    result = save(classes.join(grouped, classes["first"] == grouped["node"], "left")
-                  .groupBy("doc_id").agg(F.min(F.coalesce("component", "first")).alias("group_id")), "groups")
+    def linked(candidates: DataFrame, name: str) -> DataFrame:
+        compared = (candidates.join(docs.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
+                    .join(docs.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
+                    .select("a", "b", "text_a", "text_b")
+                    .mapInArrow(_verify, "a bigint, b bigint, similarity double"))
+        return save(compared.where(F.col("similarity") >= threshold).select("a", "b"), name)
+
+    grouped = connected_components(linked(pairs, "links"))
+    located = save(shared.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                   .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("part")), "parts")
+    split = (located.groupBy("bucket", "part").agg(F.count("*").alias("size"))
+             .groupBy("bucket").agg(F.max_by("part", F.struct("size", "part")).alias("largest"),
+                                    F.count("*").alias("parts")).where("parts > 1").drop("parts"))
+    divided = save(located.join(split, "bucket"), "divided")
+    members = divided.select("doc_id").distinct()
+    lengths = (signed.join(members, "doc_id").groupBy("doc_id")
+               .agg(F.collect_set("length").alias("lengths"), F.count("*").alias("rows")))
+    # Rows that share an id may hold different texts; all their shingles count as common.
+    own = F.when(F.col("rows") == 1, F.coalesce("own", F.lit(0))).otherwise(0)
+    measured = save(lengths.join(own_shingles(docs.join(members, "doc_id")), "doc_id", "left")
+                    .select("doc_id", own.alias("own"), F.explode("lengths").alias("length"))
+                    .select("doc_id", "length", (F.col("length") - F.col("own")).alias("common")), "lengths")
+    apart = save(pairs_apart(divided.join(measured, "doc_id"), threshold).join(pairs, ["a", "b"], "left_anti"),
+                 "pairs-apart")
+    part = located.select("doc_id", "part").distinct()
+    bridges = (linked(apart, "links-apart")
+               .join(part.withColumnsRenamed({"doc_id": "a", "part": "part_a"}), "a")
+               .join(part.withColumnsRenamed({"doc_id": "b", "part": "part_b"}), "b")
+               .select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
+    whole = connected_components(bridges).withColumnsRenamed({"node": "part", "component": "whole"})
+    joined = part.join(whole, "part", "left").select("doc_id", F.coalesce("whole", "part").alias("group"))
+    result = save(classes.join(joined, classes["first"] == joined["doc_id"], "left")
+                  .groupBy(classes["doc_id"]).agg(F.min(F.coalesce("group", "first")).alias("group_id")), "groups")
     members = result.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return result.join(members, "group_id").select("doc_id", "group_id", "group_size")
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from meterflow.llm import near_dedup
 from meterflow.llm.bag_minhash import signatures
 from meterflow.llm.components import connected_components
 from meterflow.llm.near_dedup import bags, keep_one_of_each, near_duplicates, similarity
@@ -55,7 +56,10 @@ def test_signatures_estimate_weighted_similarity():
             assert np.mean(signed[i] == signed[j]) == pytest.approx(exact, abs=0.04)
 
 
-def test_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("leaders", [0, near_dedup.LEADERS])
+def test_groups_equal_all_pairs(spark, monkeypatch, leaders):
+    """Also when no bucket has leaders, so that every link is left to the second comparison."""
+    monkeypatch.setattr(near_dedup, "LEADERS", leaders)
     texts = [*ODD, *[prose(i, 80) for i in range(40, 70)]]
     texts += [edited(prose(i % 4, 400), 0.012 * (i % 3), i) for i in range(60)] + [prose(1, 3000).upper()]
     got = {r.doc_id: r.group_id for r in near_duplicates(documents(spark, texts)).collect()}
