@@ -153,6 +153,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     banded = signed.join(firsts, "doc_id").select("doc_id", F.explode("bands").alias("bucket")).distinct()
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = save(banded.join(sizes, "bucket"), "buckets")
+    # All texts move once; the comparisons below read only those that share a bucket.
+    texts = save(docs.join(shared.select("doc_id").distinct(), "doc_id"), "texts")
     connected = shared.groupBy("doc_id").agg(F.sum("size").alias("shares"))
     best = Window.partitionBy("bucket").orderBy(F.desc("shares"), "doc_id")
     leaders = (shared.join(connected, "doc_id").select("bucket", "shares", "doc_id")
@@ -163,8 +165,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
                  .distinct(), "pairs")
 
     def linked(candidates: DataFrame, name: str) -> DataFrame:
-        compared = (candidates.join(docs.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-                    .join(docs.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
+        compared = (candidates.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
+                    .join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
                     .select("a", "b", "text_a", "text_b")
                     .mapInArrow(_verify, "a bigint, b bigint, similarity double"))
         return save(compared.where(F.col("similarity") >= threshold).select("a", "b"), name)
@@ -181,7 +183,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
                .agg(F.collect_set("length").alias("lengths"), F.count("*").alias("rows")))
     # Rows that share an id may hold different texts; all their shingles count as common.
     own = F.when(F.col("rows") == 1, F.coalesce("own", F.lit(0))).otherwise(0)
-    measured = save(lengths.join(own_shingles(docs.join(members, "doc_id")), "doc_id", "left")
+    measured = save(lengths.join(own_shingles(texts.join(members, "doc_id")), "doc_id", "left")
                     .select("doc_id", own.alias("own"), F.explode("lengths").alias("length"))
                     .select("doc_id", "length", (F.col("length") - F.col("own")).alias("common")), "lengths")
     apart = save(pairs_apart(divided.join(measured, "doc_id"), threshold).join(pairs, ["a", "b"], "left_anti"),
