@@ -81,8 +81,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
                .withColumns({"_theirs": _aligned(F.col("item_text")), "_ours": _aligned(whole("text"))})
                .withColumn("_shift", F.explode("_shifts"))
                .withColumn("_slots", F.array_distinct(_slots(F.col("_theirs"), F.col("_ours"), F.col("_shift._shift")))))
-    values = lambda side: F.size(F.array_distinct(F.transform("_slots", lambda p: p[side])))
-    consistent = (values("theirs") == F.size("_slots")) & (values("ours") == F.size("_slots"))
+    consistent = F.size(F.array_distinct(F.transform("_slots", lambda p: p["theirs"]))) == F.size("_slots")
     same = F.forall("_slots", lambda p: p["theirs"] == p["ours"])
     return (checked.where(consistent).groupBy("doc_id", "_row", "item_id", "_item", "_total")
             .agg(F.sum("_shift._found").alias("_found"), F.bool_and(same).alias("verbatim"))

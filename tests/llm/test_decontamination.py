@@ -32,3 +32,13 @@ def test_leaking_documents_go_and_others_stay(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 3, 3]
     assert drop_leaking(docs, benchmark(spark, [])).count() == 5
     assert find_leaks(docs.limit(0), benchmark(spark, [(1, ITEM)])).count() == 0
+
+
+def leaks(spark, question, *texts):
+    """Coverage and verbatim of the question in each text that contains it, by the text's number."""
+    found = find_leaks(documents(spark, texts), benchmark(spark, [(1, question)]))
+    return {r.doc_id: (round(r.coverage, 3), r.verbatim) for r in found.collect()}
+
+
+def test_two_values_may_become_equal(spark):
+    assert leaks(spark, ITEM, ITEM.replace("12", "8").replace(" 5 ", " 8 ")) == {0: (1.0, False)}
