@@ -70,13 +70,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     # A question set among a document's words lies at one shift from its own start.
     shifts = (_windows(docs, "_row").join(asked, "window")
               .groupBy("_row", "_item", (F.col("place") - F.col("item_place")).alias("_shift"))
-              .agg(F.count_distinct("item_place").alias("_found")))
+              .agg(F.collect_set("item_place").alias("_found")))
     total = F.greatest(F.size(words(F.col("item_text"))) - WINDOW + 1, F.lit(1))
     wanted = items.select("_item", "item_id", F.col("text").alias("item_text"), total.alias("_total"))
-    sums = shifts.groupBy("_row", "_item").agg(F.sum("_found").alias("_sum"),
-                                               F.collect_list(F.struct("_shift", "_found")).alias("_shifts"))
-    likely = (sums.join(wanted, "_item")
-              .where(F.col("_sum") >= F.col("_total") * min_coverage))
+    distinct = lambda places: F.size(F.array_distinct(F.flatten(places)))
+    likely = (shifts.groupBy("_row", "_item").agg(F.collect_list(F.struct("_shift", "_found")).alias("_shifts"))
+              .join(wanted, "_item").where(distinct("_shifts._found") >= F.col("_total") * min_coverage))
     checked = (docs.join(likely, "_row")
                .withColumns({"_theirs": _aligned(F.col("item_text")), "_ours": _aligned(whole("text"))})
                .withColumn("_shift", F.explode("_shifts"))
@@ -84,8 +83,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     consistent = F.size(F.array_distinct(F.transform("_slots", lambda p: p["theirs"]))) == F.size("_slots")
     same = F.forall("_slots", lambda p: p["theirs"] == p["ours"])
     return (checked.where(consistent).groupBy("doc_id", "_row", "item_id", "_item", "_total")
-            .agg(F.sum("_shift._found").alias("_found"), F.bool_and(same).alias("verbatim"))
-            .withColumn("coverage", F.least(F.col("_found") / F.col("_total"), F.lit(1.0)))
+            .agg(distinct(F.collect_list("_shift._found")).alias("_found"), F.bool_and(same).alias("verbatim"))
+            .withColumn("coverage", F.col("_found") / F.col("_total"))
             .where(F.col("coverage") >= min_coverage)
             .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"),
                                               F.bool_or("verbatim").alias("verbatim")))

@@ -42,3 +42,10 @@ def leaks(spark, question, *texts):
 
 def test_two_values_may_become_equal(spark):
     assert leaks(spark, ITEM, ITEM.replace("12", "8").replace(" 5 ", " 8 ")) == {0: (1.0, False)}
+
+
+def test_a_repeated_phrase_counts_once(spark):
+    opening = "Which of the following statements is the best answer to"
+    question = f"{opening} the problem of rising river levels near old towns?"
+    lines = "\n".join(f"{opening} {prose(i, 12)}." for i in range(6))
+    assert leaks(spark, question, lines, f"{lines}\n{question}") == {1: (1.0, True)}
