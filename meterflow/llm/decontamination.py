@@ -32,25 +32,61 @@ def template(text: Column) -> Column:
     return F.regexp_replace(numbered, rf"(?<=\u0001number\s)(?:{'|'.join(UNITS.split())})\b", "\u0001unit")
 
 
+def _window_size(tokens: Column) -> Column:
+    """Words in each window of a text: all of them if it has fewer than ``WINDOW``."""
+    return F.least(F.size(tokens), F.lit(WINDOW))
+
+
 def _windows(rows: DataFrame, key: str) -> DataFrame:
     """(key, place, window) of every run of ``WINDOW`` template words; a shorter text is one run."""
     hashes = let(words(template(whole("text"))), lambda tokens: runs(tokens, WINDOW))
     return rows.select(key, F.posexplode(hashes).alias("place", "window"))
 
 
-def _slots(item: Column, document: Column, shift: Column) -> Column:
-    """(theirs, ours) of every placeholder of a question that lies ``shift`` words into a document."""
-    def pair(word: Column, i: Column) -> Column:
-        return F.struct(word["value"].alias("theirs"), F.get(document, i + shift)["value"].alias("ours"),
-                        (F.startswith(word["form"], F.lit("\u0001"))
-                         & (word["form"] == F.get(document, i + shift)["form"])).alias("slot"))
+def _passage(item: Column, document: Column, shift: Column) -> Column:
+    """What windows found at one shift tell: their places, and (theirs, ours) of each placeholder in them."""
+    places = shift["_found"]
+    covered = F.array_distinct(F.flatten(F.transform(
+        places, lambda p: F.sequence(p, p + _window_size(item) - 1))))
+
+    def pair(i: Column) -> Column:
+        word = F.get(item, i)
+        value = F.startswith(word["form"], F.lit("\u0001"))
+        return F.struct(word["value"].alias("theirs"), F.get(document, i + shift["_shift"]).alias("ours"), value.alias("slot"))
+
+    def passage(pairs: Column) -> Column:
+        slots = F.array_distinct(F.filter(pairs, lambda p: p["slot"]))
+        return F.struct(F.size(places).alias("size"), F.array_sort(F.array_distinct(places)).alias("places"), slots.alias("slots"),
+                        (F.exists(pairs, lambda p: ~p["slot"]) | _own(slots)).alias("telling"))
+
+    return let(F.transform(covered, pair), passage)
+
 
-    return F.filter(F.transform(item, pair), lambda p: p["slot"])
+def _own(slots: Column) -> Column:
+    """Whether all values are the question's own."""
+    return F.forall(slots, lambda p: p["theirs"] == p["ours"])
+
+
+def _consistent(slots: Column) -> Column:
+    """Whether each value of the question has one and the same replacement."""
+    return F.size(F.array_distinct(F.transform(slots, lambda p: p["theirs"]))) == F.size(slots)
+
+
+def _best_copy(passages: Column) -> Column:
+    """(found, verbatim) of the passages that together hold most of the question with consistent values.
+
+    Each passage in turn is joined by those that agree with it, the largest first.
+    """
+    def join(copy: Column, other: Column) -> Column:
+        slots = F.array_union(copy["slots"], other["slots"])
+        return F.when(_consistent(slots), F.struct(
+            F.array_union(copy["places"], other["places"]).alias("places"), slots.alias("slots"))).otherwise(copy)
 
+    def copy_from(first: Column) -> Column:
+        return F.aggregate(passages, F.struct(first["places"].alias("places"), first["slots"].alias("slots")), join,
+                           lambda copy: F.struct(F.size(copy["places"]).alias("found"), _own(copy["slots"]).alias("verbatim")))
 
-def _aligned(text: Column) -> Column:
-    """The text's words as (value, form): the word itself and its template."""
-    return F.arrays_zip(words(F.lower(text)).alias("value"), words(template(text)).alias("form"))
+    return F.array_max(F.transform(passages, copy_from))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
@@ -70,24 +106,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     # A question set among a document's words lies at one shift from its own start.
     shifts = (_windows(docs, "_row").join(asked, "window")
               .groupBy("_row", "_item", (F.col("place") - F.col("item_place")).alias("_shift"))
-              .agg(F.collect_set("item_place").alias("_found")))
+              .agg(F.sort_array(F.collect_set("item_place")).alias("_found")))
     total = F.greatest(F.size(words(F.col("item_text"))) - WINDOW + 1, F.lit(1))
-    wanted = items.select("_item", "item_id", F.col("text").alias("item_text"), total.alias("_total"))
-    distinct = lambda places: F.size(F.array_distinct(F.flatten(places)))
+    wanted = items.select("_item", "item_id", F.col("text").alias("item_text"), total.alias("_total")).distinct()
+    places = F.array_distinct(F.flatten(F.transform("_shifts", lambda s: s["_found"])))
     likely = (shifts.groupBy("_row", "_item").agg(F.collect_list(F.struct("_shift", "_found")).alias("_shifts"))
-              .join(wanted, "_item").where(distinct("_shifts._found") >= F.col("_total") * min_coverage))
-    checked = (docs.join(likely, "_row")
-               .withColumns({"_theirs": _aligned(F.col("item_text")), "_ours": _aligned(whole("text"))})
-               .withColumn("_shift", F.explode("_shifts"))
-               .withColumn("_slots", F.array_distinct(_slots(F.col("_theirs"), F.col("_ours"), F.col("_shift._shift")))))
-    consistent = F.size(F.array_distinct(F.transform("_slots", lambda p: p["theirs"]))) == F.size("_slots")
-    same = F.forall("_slots", lambda p: p["theirs"] == p["ours"])
-    return (checked.where(consistent).groupBy("doc_id", "_row", "item_id", "_item", "_total")
-            .agg(distinct(F.collect_list("_shift._found")).alias("_found"), F.bool_and(same).alias("verbatim"))
-            .withColumn("coverage", F.col("_found") / F.col("_total"))
+              .join(wanted, "_item").where(F.size(places) >= F.col("_total") * min_coverage))
+    aligned = F.arrays_zip(words(F.lower("item_text")).alias("value"), words(template(F.col("item_text"))).alias("form"))
+    passages = F.transform("_shifts", lambda s: _passage(F.col("_theirs"), F.col("_ours"), s))
+    usable = F.filter("_passages", lambda p: (p["size"] > 0) & p["telling"] & _consistent(p["slots"]))
+    return (docs.join(likely, "_row")
+            .withColumns({"_theirs": aligned, "_ours": words(F.lower(whole("text")))})
+            .withColumn("_passages", passages)
+            .withColumn("_passages", F.sort_array(F.array_distinct(usable), asc=False))
+            .withColumn("_copy", _best_copy(F.col("_passages")))
+            .withColumn("coverage", F.col("_copy.found") / F.col("_total"))
             .where(F.col("coverage") >= min_coverage)
             .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"),
-                                              F.bool_or("verbatim").alias("verbatim")))
+                                              F.bool_or("_copy.verbatim").alias("verbatim")))
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:

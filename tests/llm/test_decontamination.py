@@ -44,6 +44,15 @@ def test_two_values_may_become_equal(spark):
     assert leaks(spark, ITEM, ITEM.replace("12", "8").replace(" 5 ", " 8 ")) == {0: (1.0, False)}
 
 
+def test_a_copy_with_a_word_added_or_left_out(spark):
+    question = ("On the first day of spring the baker Maria Lopez took a tray of warm bread to the market square, and "
+                "in the evening the same baker Maria Lopez went home with an empty tray and some coins.")
+    longer, shorter = question.replace("square, and", "square, and then"), question.replace("square, and", "square,")
+    swapped = longer.replace("Maria", "Paula", 1)
+    got = leaks(spark, question, longer, shorter, swapped)
+    assert set(got) == {0, 1} and all(verbatim and 0.7 < coverage < 1 for coverage, verbatim in got.values())
+
+
 def test_a_repeated_phrase_counts_once(spark):
     opening = "Which of the following statements is the best answer to"
     question = f"{opening} the problem of rising river levels near old towns?"
