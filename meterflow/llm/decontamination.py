@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.text import let, row_key, runs, whole, words
+from meterflow.llm.text import let, row_key, whole, words
 
 WINDOW = 8
 MIN_COVERAGE = 0.5
@@ -23,12 +23,18 @@ UNITS = ("mm cm m km in ft mi mg g kg lb oz ml l s sec min h hr hrs days weeks m
 
 _NUMBER = r"[$€£]?[+-]?\d[\d.,:/]*%?"
 _NAME = r"(?<=[^\s.!?:]\s)\p{Lu}[\p{L}'’-]*"
+#: Readings of a sentence's first word, as bits: a plain word, or a name.
+PLAIN, NAMED = 1, 2
 
 
 def template(text: Column) -> Column:
-    """The text with typed placeholders for numbers, units and names, word for word."""
+    """The text with typed placeholders for numbers, units and names, word for word.
+
+    Other capitalised words, which open a sentence, are marked with \\u0002.
+    """
     named = F.regexp_replace(text, _NAME, "\u0001name")
-    numbered = F.regexp_replace(F.lower(named), rf"(?<!\S){_NUMBER}", "\u0001number")
+    marked = F.lower(F.regexp_replace(named, r"(?<!\S)(?=\p{Lu})", "\u0002"))
+    numbered = F.regexp_replace(marked, rf"(?<!\S){_NUMBER}", "\u0001number")
     return F.regexp_replace(numbered, rf"(?<=\u0001number\s)(?:{'|'.join(UNITS.split())})\b", "\u0001unit")
 
 
@@ -38,20 +44,43 @@ def _window_size(tokens: Column) -> Column:
 
 
 def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """(key, place, window) of every run of ``WINDOW`` template words; a shorter text is one run."""
-    hashes = let(words(template(whole("text"))), lambda tokens: runs(tokens, WINDOW))
-    return rows.select(key, F.posexplode(hashes).alias("place", "window"))
+    """(key, place, window, reading) of every run of ``WINDOW`` template words; a shorter text is one run.
+
+    A run with a sentence's first word in it has a
+    window for each reading; any other run has one window for both.
+    """
+    def found(forms: Column) -> Column:
+        plain, named = forms["plain"], forms["named"]
+
+        size = _window_size(plain)
+        places = F.when(size > 0, F.sequence(F.lit(0), F.size(plain) - size))
+        return F.transform(places, lambda i: F.struct(
+            i.alias("place"), F.xxhash64(F.slice(plain, i + 1, size)).alias("plain"),
+            F.xxhash64(F.slice(named, i + 1, size)).alias("named")))
+
+    def both(marked: Column) -> Column:
+        return F.struct(words(F.replace(marked, F.lit("\u0002"), F.lit(""))).alias("plain"),
+                        words(F.regexp_replace(marked, r"\u0002[\p{L}'’-]*", "\u0001name")).alias("named"))
+
+    window = lambda value, reading: F.struct(value.alias("window"), F.lit(reading).alias("reading"))
+    plain, named = F.col("run.plain"), F.col("run.named")
+    readings = (F.when(plain == named, F.array(window(plain, PLAIN | NAMED)))
+                .otherwise(F.array(window(plain, PLAIN), window(named, NAMED))))
+    return (rows.select(key, F.explode(let(let(template(whole("text")), both), found)).alias("run"))
+            .select(key, "run.place", F.inline(readings)))
 
 
-def _passage(item: Column, document: Column, shift: Column) -> Column:
+def _passage(item: Column, document: Column, shift: Column, reading: int) -> Column:
     """What windows found at one shift tell: their places, and (theirs, ours) of each placeholder in them."""
-    places = shift["_found"]
+    places = F.array_compact(F.transform(shift["_found"], lambda f: F.when(f["reading"].bitwiseAND(reading) != 0, f["place"])))
     covered = F.array_distinct(F.flatten(F.transform(
         places, lambda p: F.sequence(p, p + _window_size(item) - 1))))
 
     def pair(i: Column) -> Column:
         word = F.get(item, i)
         value = F.startswith(word["form"], F.lit("\u0001"))
+        if reading == NAMED:
+            value |= F.startswith(word["form"], F.lit("\u0002"))
         return F.struct(word["value"].alias("theirs"), F.get(document, i + shift["_shift"]).alias("ours"), value.alias("slot"))
 
     def passage(pairs: Column) -> Column:
@@ -100,20 +129,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     docs = docs.select("doc_id", "text", row_key("doc_id", "text").alias("_row"))
     items = (benchmark.select("item_id", "text").where(F.size(words(whole("text"))) > 0)
              .withColumn("_item", row_key("item_id", "text")))
-    asked = _windows(items, "_item").withColumnRenamed("place", "item_place")
+    asked = _windows(items, "_item").withColumnsRenamed({"place": "item_place", "reading": "item_reading"})
     if asked.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     # A question set among a document's words lies at one shift from its own start.
-    shifts = (_windows(docs, "_row").join(asked, "window")
+    reading = F.col("reading").bitwiseAND(F.col("item_reading"))
+    found = F.struct(F.col("item_place").alias("place"), reading.alias("reading"))
+    shifts = (_windows(docs, "_row").join(asked, "window").where(reading != 0)
               .groupBy("_row", "_item", (F.col("place") - F.col("item_place")).alias("_shift"))
-              .agg(F.sort_array(F.collect_set("item_place")).alias("_found")))
+              .agg(F.sort_array(F.collect_set(found)).alias("_found")))
     total = F.greatest(F.size(words(F.col("item_text"))) - WINDOW + 1, F.lit(1))
     wanted = items.select("_item", "item_id", F.col("text").alias("item_text"), total.alias("_total")).distinct()
-    places = F.array_distinct(F.flatten(F.transform("_shifts", lambda s: s["_found"])))
+    places = F.array_distinct(F.flatten(F.transform("_shifts", lambda s: s["_found"]["place"])))
     likely = (shifts.groupBy("_row", "_item").agg(F.collect_list(F.struct("_shift", "_found")).alias("_shifts"))
               .join(wanted, "_item").where(F.size(places) >= F.col("_total") * min_coverage))
     aligned = F.arrays_zip(words(F.lower("item_text")).alias("value"), words(template(F.col("item_text"))).alias("form"))
-    passages = F.transform("_shifts", lambda s: _passage(F.col("_theirs"), F.col("_ours"), s))
+    passages = F.flatten(F.transform("_shifts", lambda s: F.array(
+        *[_passage(F.col("_theirs"), F.col("_ours"), s, reading) for reading in (PLAIN, NAMED)])))
     usable = F.filter("_passages", lambda p: (p["size"] > 0) & p["telling"] & _consistent(p["slots"]))
     return (docs.join(likely, "_row")
             .withColumns({"_theirs": aligned, "_ours": words(F.lower(whole("text")))})

@@ -58,3 +58,15 @@ def test_a_repeated_phrase_counts_once(spark):
     question = f"{opening} the problem of rising river levels near old towns?"
     lines = "\n".join(f"{opening} {prose(i, 12)}." for i in range(6))
     assert leaks(spark, question, lines, f"{lines}\n{question}") == {1: (1.0, True)}
+
+
+def test_renamed_sentence_openers(spark):
+    question = "Ann has 5 pens. Bob has 3 pens. Carl has 7 pens. How many pens do Ann, Bob and Carl have together?"
+    renamed = question.replace("Ann", "Dora").replace("Bob", "Emil").replace("Carl", "Fay")
+    assert leaks(spark, question, renamed, f"{prose(1, 30)} {renamed} {prose(2, 30)}") == {0: (1.0, False), 1: (1.0, False)}
+
+
+def test_an_edited_opener_costs_only_its_own_windows(spark):
+    question = f"The {OTHER[4:]} The garden behind it is open to all visitors until the last boat has left."
+    got = leaks(spark, question, question.replace("The museum", "A museum"), question.lower())
+    assert got[0][0] > 0.9 and got[1] == (1.0, True)
