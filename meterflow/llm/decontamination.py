@@ -39,24 +39,26 @@ def template(text: Column) -> Column:
 
 
 def _window_size(tokens: Column) -> Column:
-    """Words in each window of a text: all of them if it has fewer than ``WINDOW``."""
+    """Words in each window of a question: all of them if it has fewer than ``WINDOW``."""
     return F.least(F.size(tokens), F.lit(WINDOW))
 
 
-def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """(key, place, window, reading) of every run of ``WINDOW`` template words; a shorter text is one run.
+def _windows(rows: DataFrame, key: str, sizes: list[int] | None = None) -> DataFrame:
+    """(key, place, window, reading) of every run of template words that has one of the sizes.
 
-    A run with a sentence's first word in it has a
+    Without sizes, the texts are questions.  A run with a sentence's first word in it has a
     window for each reading; any other run has one window for both.
     """
     def found(forms: Column) -> Column:
         plain, named = forms["plain"], forms["named"]
 
-        size = _window_size(plain)
-        places = F.when(size > 0, F.sequence(F.lit(0), F.size(plain) - size))
-        return F.transform(places, lambda i: F.struct(
-            i.alias("place"), F.xxhash64(F.slice(plain, i + 1, size)).alias("plain"),
-            F.xxhash64(F.slice(named, i + 1, size)).alias("named")))
+        def of_size(size: Column) -> Column:
+            places = F.when(F.size(plain) >= size, F.sequence(F.lit(0), F.size(plain) - size))
+            return F.coalesce(F.transform(places, lambda i: F.struct(
+                i.alias("place"), F.xxhash64(F.slice(plain, i + 1, size)).alias("plain"),
+                F.xxhash64(F.slice(named, i + 1, size)).alias("named"))), F.array())
+
+        return F.concat(*[of_size(F.lit(n)) for n in sizes]) if sizes else of_size(_window_size(plain))
 
     def both(marked: Column) -> Column:
         return F.struct(words(F.replace(marked, F.lit("\u0002"), F.lit(""))).alias("plain"),
@@ -129,13 +131,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     docs = docs.select("doc_id", "text", row_key("doc_id", "text").alias("_row"))
     items = (benchmark.select("item_id", "text").where(F.size(words(whole("text"))) > 0)
              .withColumn("_item", row_key("item_id", "text")))
+    sizes = [row[0] for row in items.select(_window_size(words(F.col("text")))).distinct().collect()]
     asked = _windows(items, "_item").withColumnsRenamed({"place": "item_place", "reading": "item_reading"})
     if asked.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         asked = F.broadcast(asked)
     # A question set among a document's words lies at one shift from its own start.
     reading = F.col("reading").bitwiseAND(F.col("item_reading"))
     found = F.struct(F.col("item_place").alias("place"), reading.alias("reading"))
-    shifts = (_windows(docs, "_row").join(asked, "window").where(reading != 0)
+    shifts = (_windows(docs, "_row", sizes or [WINDOW]).join(asked, "window").where(reading != 0)
               .groupBy("_row", "_item", (F.col("place") - F.col("item_place")).alias("_shift"))
               .agg(F.sort_array(F.collect_set(found)).alias("_found")))
     total = F.greatest(F.size(words(F.col("item_text"))) - WINDOW + 1, F.lit(1))

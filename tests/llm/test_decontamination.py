@@ -70,3 +70,10 @@ def test_an_edited_opener_costs_only_its_own_windows(spark):
     question = f"The {OTHER[4:]} The garden behind it is open to all visitors until the last boat has left."
     got = leaks(spark, question, question.replace("The museum", "A museum"), question.lower())
     assert got[0][0] > 0.9 and got[1] == (1.0, True)
+
+
+def test_short_questions_inside_longer_documents(spark):
+    question = "What is the capital of Peru?"
+    texts = [question, f"{prose(1, 60)}. {question} {prose(2, 60)}", f"{prose(3, 60)} the capital of Peru?", prose(4, 3)]
+    assert leaks(spark, question, *texts) == {0: (1.0, True), 1: (1.0, True)}
+    assert leaks(spark, "Why?", "He asked: Why? Nobody knew.", "Was it Bob? Nobody knew.") == {0: (1.0, True)}
