@@ -12,6 +12,7 @@ and holds no content of its own.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 import struct
 import uuid
@@ -162,7 +163,10 @@ def read_file(path: str) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """(page_id, url, payload_bytes, payload_digest, record_type, refers_to) of every record in the files."""
+    """(page_id, url, payload_bytes, payload_digest, record_type, refers_to) of every record in the files.
+
+    Length and digest are those of the payload as read; a revisit, which has none, gives its headers'.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                             ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
@@ -171,10 +175,12 @@ def read_archives(spark: SparkSession, files: DataFrame) -> DataFrame:
             for path in batch.column(0).to_pylist():
                 rows = []
                 for found in read_file(path):
+                    length, digest = found["payload-length"], found["warc-payload-digest"].removeprefix("sha256:")
+                    if found["warc-type"] != "revisit":
+                        length, digest = len(found["payload"]), hashlib.sha256(found["payload"]).hexdigest()
                     rows.append({
                         "page_id": whole(found.get("page-id")), "url": found.get("warc-target-uri"),
-                        "payload_bytes": found["payload-length"],
-                        "payload_digest": found["warc-payload-digest"].removeprefix("sha256:"),
+                        "payload_bytes": length, "payload_digest": digest,
                         "record_type": found["warc-type"], "refers_to": whole(found.get("refers-to-page-id"))})
                     if len(rows) == 5000:
                         yield pa.RecordBatch.from_pylist(rows, schema=schema)

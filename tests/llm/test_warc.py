@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import glob
 import hashlib
+import struct
 
 import zstandard
 
-from meterflow.llm.warc import parse, read_archives, read_file, write_archives
+from meterflow.llm.warc import parse, read_archives, read_file, record, write_archives
 
 BODY = "<html><body>" + "All rights reserved. Contact us. " * 5
 PAGES = [(3, "http://a/1", BODY), (1, "http://a/2", BODY), (7, None, BODY), (2, "http://ü/ x\r\nInjected: 1", "short"),
@@ -48,6 +49,16 @@ def test_records_keep_their_payload_and_stand_alone(spark, tmp_path):
     assert parse(zstandard.ZstdDecompressor().decompress(raw))["payload-length"] == 3
 
 
+def test_a_damaged_payload_shows(spark, tmp_path):
+    page = {"page_id": 1, "url": "http://a", "payload": BODY.encode(), "payload_digest": digest(BODY), "refers_to": None}
+    # Corrupted on purpose for the test: the headers still describe the page as it was.
+    raw = record(page, "2024-01-01T00:00:00Z").replace(b"Contact us", b"Contact me", 1)
+    path = tmp_path / "damaged.warc.zst"
+    path.write_bytes(struct.pack("<II", 0x184D2A5D, 0) + zstandard.ZstdCompressor().compress(raw))
+    found = read_archives(spark, spark.createDataFrame([(str(path), 1)], "path string, records bigint")).first()
+    assert (found.payload_bytes, found.payload_digest) == (len(BODY), digest(BODY.replace("Contact us", "Contact me", 1)))
+
+
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert read_archives(spark, write_archives(pages, str(tmp_path / "archive"))).count() == 0
