@@ -61,8 +61,9 @@ def _windows(rows: DataFrame, key: str, sizes: list[int] | None = None) -> DataF
         return F.concat(*[of_size(F.lit(n)) for n in sizes]) if sizes else of_size(_window_size(plain))
 
     def both(marked: Column) -> Column:
-        return F.struct(words(F.replace(marked, F.lit("\u0002"), F.lit(""))).alias("plain"),
-                        words(F.regexp_replace(marked, r"\u0002[\p{L}'’-]*", "\u0001name")).alias("named"))
+        hashed = lambda text: F.transform(words(text), lambda word: F.xxhash64(word))
+        return F.struct(hashed(F.replace(marked, F.lit("\u0002"), F.lit(""))).alias("plain"),
+                        hashed(F.regexp_replace(marked, r"\u0002[\p{L}'’-]*", "\u0001name")).alias("named"))
 
     window = lambda value, reading: F.struct(value.alias("window"), F.lit(reading).alias("reading"))
     plain, named = F.col("run.plain"), F.col("run.named")
@@ -147,18 +148,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     likely = (shifts.groupBy("_row", "_item").agg(F.collect_list(F.struct("_shift", "_found")).alias("_shifts"))
               .join(wanted, "_item").where(F.size(places) >= F.col("_total") * min_coverage))
     aligned = F.arrays_zip(words(F.lower("item_text")).alias("value"), words(template(F.col("item_text"))).alias("form"))
-    passages = F.flatten(F.transform("_shifts", lambda s: F.array(
-        *[_passage(F.col("_theirs"), F.col("_ours"), s, reading) for reading in (PLAIN, NAMED)])))
-    usable = F.filter("_passages", lambda p: (p["size"] > 0) & p["telling"] & _consistent(p["slots"]))
-    return (docs.join(likely, "_row")
-            .withColumns({"_theirs": aligned, "_ours": words(F.lower(whole("text")))})
-            .withColumn("_passages", passages)
-            .withColumn("_passages", F.sort_array(F.array_distinct(usable), asc=False))
-            .withColumn("_copy", _best_copy(F.col("_passages")))
-            .withColumn("coverage", F.col("_copy.found") / F.col("_total"))
-            .where(F.col("coverage") >= min_coverage)
-            .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"),
-                                              F.bool_or("_copy.verbatim").alias("verbatim")))
+    texts = F.struct(aligned.alias("item"), words(F.lower(whole("text"))).alias("document"))
+
+    def passages(both: Column) -> Column:
+        told = F.flatten(F.transform("_shifts", lambda s: F.array(
+            *[_passage(both["item"], both["document"], s, reading) for reading in (PLAIN, NAMED)])))
+        usable = F.filter(told, lambda p: (p["size"] > 0) & p["telling"] & _consistent(p["slots"]))
+        return F.sort_array(F.array_distinct(usable), asc=False)
+
+    # The filter follows the aggregation, or Spark would compare the texts once more for it.
+    copy = let(let(texts, passages), _best_copy)
+    return (docs.join(likely, "_row").select("doc_id", "item_id", "_total", copy.alias("_copy"))
+            .groupBy("doc_id", "item_id")
+            .agg(F.max(F.struct((F.col("_copy.found") / F.col("_total")).alias("coverage"), "_copy.verbatim")).alias("_best"))
+            .select("doc_id", "item_id", "_best.coverage", "_best.verbatim")
+            .where(F.col("coverage") >= min_coverage))
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
