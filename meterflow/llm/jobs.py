@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import (
     decontamination,
+    exact_dedup,
     fingerprints,
     language_id,
     line_dedup,
@@ -82,6 +83,12 @@ def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the id of the equal one that stays, the one with the largest id."""
+    return exact_dedup.find_copies(table(spark, tables, "documents"), keep_largest=True).withColumnRenamed(
+        "digest", "text_sha256")
+
+
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its group of near-copies."""
     return near_dedup.near_duplicates(table(spark, tables, "documents"))
