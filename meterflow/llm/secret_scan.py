@@ -21,7 +21,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.text import row_key, whole
+from meterflow.llm.text import let, row_key, running_sums, whole
 
 MAX_ALTERNATIVES = 64
 
@@ -57,6 +57,8 @@ def _strings(parsed) -> list[str]:
     for kind, value in parsed:
         if kind is op.LITERAL:
             part = [chr(value).lower()]
+        elif kind is op.IN and all(member is op.LITERAL for member, _ in value):
+            part = sorted({chr(code).lower() for _, code in value})
         elif kind is op.SUBPATTERN:
             part = _strings(value[3])
         elif kind is op.BRANCH:
@@ -118,16 +120,16 @@ def _spans(text: Column, rule: Rule) -> Column:
     pieces = F.arrays_zip(
         F.transform(gaps, F.length).alias("gap"), F.transform(matches, F.length).alias("match"),
         F.transform(sized, F.length).alias("size"))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,kind:string,end:int>>").alias("spans"))
 
-    def step(state: Column, piece: Column) -> Column:
-        begin = state["end"] + piece["gap"]
-        end = begin + F.coalesce(piece["match"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        found = F.when(piece["size"] >= rule.min_length, F.concat(state["spans"], F.array(span)))
-        return F.struct(end.alias("end"), F.coalesce(found, state["spans"]).alias("spans"))
+    def places(pieces: Column) -> Column:
+        ends = running_sums(F.transform(pieces, lambda p: p["gap"] + F.coalesce(p["match"], F.lit(0))))
+        return F.transform(F.arrays_zip(pieces.alias("piece"), ends.alias("end")), lambda p: F.struct(
+            (p["end"] - p["piece"]["match"]).alias("start"), F.lit(rule.kind).alias("kind"), p["end"].alias("end"),
+            p["piece"]["size"].alias("size")))
 
-    return F.aggregate(pieces, start, step, lambda state: state["spans"])
+    long_enough = F.filter(let(pieces, places), lambda s: s["size"] >= rule.min_length)
+    return F.transform(long_enough, lambda s: F.struct(
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -37,6 +37,31 @@ def shingles(text: Column, length: int = SHINGLE_WORDS) -> Column:
     return let(words(F.lower(text)), lambda tokens: runs(tokens, length))
 
 
+def _sums(values: Column) -> Column:
+    empty = F.array().cast("array<int>")
+    return F.aggregate(values, empty, lambda sums, v: F.concat(
+        sums, F.array(F.coalesce(F.element_at(F.when(F.size(sums) > 0, sums), -1), F.lit(0)) + v)))
+
+
+def running_sums(values: Column) -> Column:
+    """The sums of the array's first one, two, three and more whole numbers.
+
+    Every step of an aggregate copies the sums so far, so long arrays are added up in blocks.
+    """
+    def blocks(values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(values))).cast("int")
+        cut = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / width).cast("int")),
+                          lambda b: _sums(F.slice(values, b * width + 1, width)))
+        return F.when(F.size(values) > 0, let(cut, join)).otherwise(F.array().cast("array<int>"))
+
+    def join(inner: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), _sums(F.transform(inner, lambda b: F.element_at(b, -1))))
+        return F.flatten(F.transform(F.arrays_zip(inner.alias("sums"), before.alias("before")), lambda b: F.transform(
+            F.coalesce(b["sums"], F.array().cast("array<int>")), lambda s: s + b["before"])))
+
+    return let(values, blocks)
+
+
 def row_key(*columns: Column | str) -> Column:
     """A 64-bit key for joining what was found in a row back to it.
 
