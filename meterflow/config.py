@@ -24,7 +24,8 @@ ALERT_SLIDE = None
 ALERT_THRESHOLD = 8000.0
 
 # Event-time watermark of the streaming alert job.
-ALERT_WATERMARK = "100 seconds"
+ALERT_WATERMARK_SECONDS = 100
+ALERT_WATERMARK = f"{ALERT_WATERMARK_SECONDS} seconds"
 
 # A record is late when it is filed strictly more than this many seconds
 # after its event time.

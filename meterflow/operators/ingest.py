@@ -85,6 +85,11 @@ def decode_messages(bus: DataFrame, zone: str = ZONE, kept: tuple[str, ...] = ()
     )
 
 
+def message_key() -> Column:
+    """A digest that all deliveries of a message share: its id and its body."""
+    return F.md5(F.concat_ws("|", F.col("message_id").cast("string"), F.md5("data")))
+
+
 def delivery_key() -> Column:
     """A digest that tells one delivery of a message from every other."""
     parts = ("message_id", F.unix_micros("publish_time"), F.unix_micros("delivery_time"), "delivery_attempt", F.md5("data"))

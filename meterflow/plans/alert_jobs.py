@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.config import ZONE
 from meterflow.operators import alerts as alert_ops
 from meterflow.operators import ingest as ingest_ops
 from meterflow.operators.messages import alert_payload
@@ -60,3 +61,10 @@ def bus_usage_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Usage alerts straight from the bus: valid bodies, hashed, every delivery counted."""
     records = ingest_ops.ingest_records(catalog.bus(spark, tables))
     return alert_ops.usage_alerts(records, catalog.consents(spark, tables))
+
+
+def redelivery_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Usage alerts on the bus that would not be raised if every message counted once."""
+    classified = ingest_ops.classify(catalog.bus(spark, tables)).withColumn("message", ingest_ops.message_key())
+    records = ingest_ops.lake_rows(classified, ZONE, "message")
+    return catalog.consents(spark, tables).aggregate_consenting(records, alert_ops.redelivery_alerts)

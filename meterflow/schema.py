@@ -83,6 +83,20 @@ ALERTS = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+# Totals of windows that may still grow, and one row with the newest filing time in microseconds (``clock``).
+OPEN_WINDOWS = T.StructType(ALERTS.fields[:-1] + [T.StructField("clock", T.LongType())])
+
+# Late records kept by the monitor, one batch_id partition per micro-batch.
+LATE_RECORDS = T.StructType([
+    T.StructField("number", T.StringType()),
+    T.StructField("signature", T.StringType()),
+    T.StructField("usage", T.DoubleType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("arrival_time", T.TimestampType()),
+    T.StructField("delay", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 # Late counts kept by the late-report stream.
 LATE_COUNTS = T.StructType([
     T.StructField("window_start", T.TimestampType()),

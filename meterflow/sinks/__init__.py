@@ -9,6 +9,7 @@ adding to it.
 
 from meterflow.sinks.files import (
     export_profile,
+    file_system,
     make_folder,
     overwrite_partition,
     partition_path,
@@ -23,13 +24,16 @@ from meterflow.sinks.publish import (
     FolderSink,
     latest_per_key,
 )
+from meterflow.sinks.versions import VersionedTable
 
 __all__ = [
     "BatchTable",
     "BrokerSink",
     "ConsoleSink",
     "FolderSink",
+    "VersionedTable",
     "export_profile",
+    "file_system",
     "latest_per_key",
     "make_folder",
     "overwrite_partition",

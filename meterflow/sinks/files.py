@@ -73,10 +73,16 @@ def export_profile(profile: DataFrame, root: str, year: int, month: int) -> str:
     return path
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create ``path`` if needed, on whichever file system it names."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+    fs, hadoop_path = file_system(spark, path)
+    fs.mkdirs(hadoop_path)
     return path
 
 
@@ -87,10 +93,8 @@ def private_folder(spark: SparkSession, path: str) -> str:
     Goes through the Hadoop file system of the path, so it works on any
     store Spark writes to that has POSIX-style permissions.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    owner_only = jvm.org.apache.hadoop.fs.permission.FsPermission.createImmutable(0o700)
+    fs, hadoop_path = file_system(spark, path)
+    owner_only = spark.sparkContext._jvm.org.apache.hadoop.fs.permission.FsPermission.createImmutable(0o700)
     fs.mkdirs(hadoop_path, owner_only)
     fs.setPermission(hadoop_path, owner_only)
     return path
