@@ -161,17 +161,25 @@ def redeliveries(bus: DataFrame, zone: str = ZONE) -> DataFrame:
 def from_broker(messages: DataFrame) -> DataFrame:
     """Map a broker connector's columns (``value``, ``partition``, ``offset``, ``timestamp``) onto the bus layout.
 
-    Offsets repeat across a topic's partitions, so the message id joins both.  The delivery time is the processing time of the micro-batch.
+    Offsets repeat across a topic's partitions, so the message id joins both; ``broker_place`` takes
+    it apart.  The broker's timestamp is the delivery time, so a message is the same delivery
+    whenever it is read.
     """
     return messages.select(
         (F.col("offset") * MAX_BROKER_PARTITIONS + F.col("partition")).cast("long").alias("message_id"),
         F.col("value").cast("binary").alias("data"),
         F.col("timestamp").alias("publish_time"),
-        F.current_timestamp().alias("delivery_time"),
+        F.col("timestamp").alias("delivery_time"),
         F.lit(1).alias("delivery_attempt"),
     )
 
 
+def broker_place(message_id: str = "message_id") -> tuple[Column, Column]:
+    """The partition and the offset that a message id of ``from_broker`` stands for."""
+    bits = MAX_BROKER_PARTITIONS.bit_length() - 1
+    return F.col(message_id).bitwiseAND(MAX_BROKER_PARTITIONS - 1).cast("int"), F.shiftright(message_id, bits)
+
+
 def encode_records(records: DataFrame, zone: str = ZONE) -> DataFrame:
     """Wire text ``number,signature,usage,dd/MM/yyyy-HH:mm:ss`` for typed records.
 

@@ -9,6 +9,10 @@ failure.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +21,7 @@ from meterflow.config import ZONE
 from meterflow.operators.lake import is_stray_header, typed_records
 from meterflow.operators.profile import hourly_profile
 from meterflow.schema import PROFILE
-from meterflow.sinks import overwrite_partition, write_profile_month, write_profiles
+from meterflow.sinks import make_folder, overwrite_partition, write_profile_month, write_profiles
 from meterflow.sinks.files import PROFILE_VALUE_COLUMNS
 from meterflow.sources import select_month
 
@@ -52,3 +56,27 @@ def backfill_profiles(lake: DataFrame, table: str, zone: str = ZONE) -> list[tup
                                 {"year": row["year"], "month": row["month"]})
     return sorted((row["year"], row["month"]) for row in months)
 
+
+def scheduled_refresh(lake: DataFrame, table: str, log: str, now: dt.datetime,
+                      since: dt.datetime | None = None, zone: str = ZONE) -> list[tuple[int, int]]:
+    """Refresh every month that received records since the last successful run; returns those months.
+
+    The run sees the records filed before ``now``.  ``log`` is a table with one row per successful
+    run; the newest one before ``now`` tells where this run starts, unless ``since`` does.
+    The first run refreshes every month.  A run that fails leaves no row, so the next one covers
+    its records as well.  Both times must be aware of their zone.
+    """
+    spark = lake.sparkSession
+    make_folder(spark, log)
+    runs = spark.read.schema("finished_to timestamp").parquet(log)
+    if since is None:
+        last = runs.where(F.col("finished_to") < F.lit(now)).agg(F.unix_micros(F.max("finished_to"))).first()[0]
+        since = dt.datetime.fromtimestamp((last or 0) / 1e6, dt.timezone.utc)
+    seen = lake.where(F.col("arrival_time") < F.lit(now))
+    months = sorted(tuple(r) for r in seen.where((F.col("arrival_time") >= F.lit(since)) & ~is_stray_header())
+                    .select("year", "month").distinct().collect())
+    if months:
+        wanted = reduce(or_, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
+        write_profiles(hourly_profile(typed_records(seen.where(wanted), zone), zone=zone), table)
+    spark.range(1).select(F.lit(now).alias("finished_to")).write.mode("append").parquet(log)
+    return months

@@ -35,6 +35,9 @@ INGESTED = T.StructType([
 # can be replayed by overwriting its own folders.
 INGESTED_LAKE = T.StructType(INGESTED.fields + [T.StructField("ingest_run", T.StringType())])
 
+# The ingest also keeps each record's message id, which tells its place in a broker's log.
+IDENTIFIED_LAKE = T.StructType([T.StructField("message_id", T.LongType())] + INGESTED_LAKE.fields)
+
 # Messages pulled from the bus subscription.
 BUS = T.StructType([
     T.StructField("message_id", T.LongType()),

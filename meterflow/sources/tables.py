@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow import schema
+from meterflow.sources.lake_files import current_lake, has_merged_files
 
 
 def table_path(folder: str, name: str) -> str:
@@ -27,7 +28,12 @@ def _reader(spark: SparkSession, struct, fmt: str, options: dict):
 
 
 def read_lake(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Stored usage records with event time as sent (``timestamp_text``)."""
+    """Stored usage records with event time as sent (``timestamp_text``).
+
+    A lake whose small files have been merged is read from the merged ones.
+    """
+    if fmt == "parquet" and not options and has_merged_files(spark, path):
+        return current_lake(spark, path, schema.LAKE)
     return _reader(spark, schema.LAKE, fmt, options).load(path)
 
 

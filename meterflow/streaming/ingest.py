@@ -61,18 +61,21 @@ def file_run(df: DataFrame, path: str, run: str) -> None:
      .partitionBy(*PARTITIONS).parquet(path))
 
 
-def unfiled(df: DataFrame, path: str, query: str) -> DataFrame:
+def unfiled(df: DataFrame, path: str, query: str, run: str | None = None) -> DataFrame:
     """The rows whose delivery no run but those of ``query`` has filed under ``path``.
 
     Only keys filed under the rows' own days are read, and a query that has the lake to
-    itself reads none.
+    itself reads none.  With ``run`` given, rows of equal deliveries count as one delivery, and
+    every run but this one is compared.
     """
+    if run:
+        df = df.dropDuplicates(["year", "month", "day", "delivery"])
     days = [tuple(r) for r in df.select("year", "month", "day").distinct().collect()]
     if not days:
         return df
     same_day = reduce(or_, [(F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) for y, m, d in days])
     filed = (df.sparkSession.read.schema(_KEYS).parquet(path)
-             .where(same_day & ~F.startswith("ingest_run", F.lit(query))))
+             .where(same_day & (F.col("ingest_run") != run if run else ~F.startswith("ingest_run", F.lit(query)))))
     return df.join(filed, ["year", "month", "day", "delivery"], "left_anti").select(df.columns)
 
 
@@ -85,7 +88,7 @@ def batch_counts(classified: DataFrame) -> DataFrame:
 def _filed_rows(classified: DataFrame, lake: str, quarantine: str, zone: str) -> list[tuple[DataFrame, str]]:
     """The rows for the lake and for the quarantine, each with its delivery's key."""
     keyed = classified.withColumn("delivery", delivery_key())
-    return [(lake_rows(keyed, zone, "delivery"), lake),
+    return [(lake_rows(keyed, zone, "delivery", "message_id"), lake),
             (_with_filing(rejected_rows(keyed, "delivery"), zone), quarantine)]
 
 
@@ -93,21 +96,25 @@ class IngestBatch:
     """``foreachBatch`` writer that files one micro-batch of bus messages.
 
     With ``counts`` set, the number of filed and rejected messages of every
-    batch is kept in that table, one ``batch_id`` folder per batch.
+    batch is kept in that table, one ``batch_id`` folder per batch.  With ``distinct``,
+    messages equal in every column are one delivery and filed once.
     """
 
-    def __init__(self, lake: str, quarantine: str, counts: str | None = None, zone: str = ZONE):
+    def __init__(self, lake: str, quarantine: str, counts: str | None = None, zone: str = ZONE,
+                 distinct: bool = False):
         self.lake = lake
         self.quarantine = quarantine
         self.counts = BatchTable(counts) if counts else None
         self.zone = zone
+        self.distinct = distinct
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         classified = classify(batch, self.zone).persist()
         query = _query_name(batch)
         try:
             for rows, path in _filed_rows(classified, self.lake, self.quarantine, self.zone):
-                file_run(unfiled(rows, path, query), path, f"{query}-{batch_id:012d}")
+                run = f"{query}-{batch_id:012d}"
+                file_run(unfiled(rows, path, query, run if self.distinct else None), path, run)
             if self.counts is not None:
                 self.counts(batch_counts(classified), batch_id)
         finally:
@@ -116,18 +123,19 @@ class IngestBatch:
 
 def start_ingest(bus: DataFrame, lake: str, quarantine: str, checkpoint: str,
                  every: str | None = "120 seconds", available_now: bool = False,
-                 counts: str | None = None, zone: str = ZONE) -> StreamingQuery:
+                 counts: str | None = None, zone: str = ZONE, distinct: bool = False) -> StreamingQuery:
     """Start the ingest query on a streaming bus DataFrame.
 
     ``every`` is the processing-time trigger (how often files are flushed);
     ``available_now`` processes what is there and stops, for backfills and
-    tests; ``counts`` names a table for per-batch filed/rejected counts.
+    tests; ``counts`` names a table for per-batch filed/rejected counts;
+    ``distinct`` files messages that are equal in every column once.
     The lake's folder is created, so that streams can tail it before the first
     message; the quarantine folder is readable by its owner only.
     """
     make_folder(bus.sparkSession, lake)
     private_folder(bus.sparkSession, quarantine)
-    writer = (bus.writeStream.foreachBatch(IngestBatch(lake, quarantine, counts, zone))
+    writer = (bus.writeStream.foreachBatch(IngestBatch(lake, quarantine, counts, zone, distinct))
               .option("checkpointLocation", checkpoint)
               .queryName(f"ingest@{hashlib.md5(checkpoint.encode()).hexdigest()[:8]}"))
     if available_now:
@@ -156,7 +164,7 @@ def deliveries_on(bus: DataFrame, day: dt.date, zone: str = ZONE) -> DataFrame:
 
 
 def backfill_day(bus: DataFrame, lake: str, quarantine: str, day: dt.date,
-                 zone: str = ZONE) -> None:
+                 zone: str = ZONE, distinct: bool = False) -> None:
     """Re-ingest one local delivery day in batch, filing what the lake lacks.
 
     The day then has exactly the rows the stream files for it, in the lake and in the
@@ -168,6 +176,6 @@ def backfill_day(bus: DataFrame, lake: str, quarantine: str, day: dt.date,
     classified = classify(deliveries_on(bus, day, zone), zone).persist()
     try:
         for rows, path in _filed_rows(classified, lake, quarantine, zone):
-            file_run(unfiled(rows, path, run), path, run)
+            file_run(unfiled(rows, path, run, run if distinct else None), path, run)
     finally:
         classified.unpersist()
