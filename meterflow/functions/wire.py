@@ -41,15 +41,15 @@ def plain_decimal(number: Column | str) -> Column:
 
     It has the fewest digits that read back as the same value, and no point if it is whole.
     The exponent of the usual text only tells where the point goes.  That text can have more digits
-    than needed (2E23 as 1.9999999999999998E23), so long ones are rounded for as long as they
-    still read back the same.
+    than needed (2E23 as 1.9999999999999998E23), so long ones, and those of the
+    smallest numbers, are rounded for as long as they still read back the same.
     """
     size = F.abs(_col(number))
     usual = size.cast("string")
     rounded = F.transform(F.sequence(F.lit(0), F.lit(16)), lambda places: F.printf(
         F.concat(F.lit("%."), places.cast("string"), F.lit("E")), size))
     shortest = F.get(F.filter(rounded, lambda text: text.try_cast("double") == size), F.lit(0))
-    text = F.when(F.length(usual) >= 15, F.coalesce(shortest, usual)).otherwise(usual)
+    text = F.when((F.length(usual) >= 15) | (size < 1e-300), F.coalesce(shortest, usual)).otherwise(usual)
     digits = F.rtrim(F.regexp_replace(F.regexp_extract(text, r"^([\d.]+)", 1), r"\.", ""), F.lit("0"))
     whole = (F.length(F.regexp_extract(text, r"^(\d+)", 1))
              + F.coalesce(F.regexp_extract(text, r"E\+?(-?\d+)", 1).try_cast("int"), F.lit(0)))

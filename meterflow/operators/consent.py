@@ -103,6 +103,9 @@ class ConsentSnapshot:
     ``broadcast_max_rows``.
     """
 
+    # A list of hot subscribers is broadcast, so a longer one is not used.
+    hot_max_rows = 10_000
+
     def __init__(self, decisions: DataFrame, rows_bound: int,
                  broadcast_max_rows: int = BROADCAST_MAX_ROWS):
         self.decisions = decisions
@@ -149,7 +152,7 @@ class ConsentSnapshot:
         replicated to match.  Streams need this most, since adaptive
         execution does not split skewed partitions inside micro-batches.
         """
-        if self.broadcastable or hot is None:
+        if self.broadcastable or hot is None or hot.count() > self.hot_max_rows:
             side = self._side(self.granted_hashes())
             return df.join(side, df[col] == side["number_hash"], "left_semi")
         return _salted_semi_join(df, col, self.granted_hashes(), hot, salt_buckets)

@@ -27,7 +27,8 @@ class VersionedTable:
         self.keep = keep
         self._written: list[int] = []
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
+        """Where a version is, or will be."""
         return f"{self.path}/version-{version:012d}"
 
     def versions(self, spark: SparkSession) -> list[int]:
@@ -44,10 +45,10 @@ class VersionedTable:
         spark = rows.sparkSession
         if version in self.versions(spark):
             return
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(version))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.folder(version))
         self._written.append(version)
         while len(self._written) > self.keep:
-            fs, old = file_system(spark, self._folder(self._written.pop(0)))
+            fs, old = file_system(spark, self.folder(self._written.pop(0)))
             fs.delete(old, True)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -59,4 +60,4 @@ class VersionedTable:
             version = max(self.versions(spark), default=None)
         if version is None:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self._folder(version))
+        return spark.read.schema(schema).parquet(self.folder(version))

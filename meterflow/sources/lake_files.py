@@ -98,16 +98,20 @@ def _rewrite(spark: SparkSession, lake: str, schema: T.StructType, files: list,
     sizes: dict[tuple, int] = {}
     for f in files:
         sizes[f.year, f.month, f.day] = sizes.get((f.year, f.month, f.day), 0) + f.length
-    parts = spark.createDataFrame([(*day, -(-size // target_bytes)) for day, size in sizes.items()],
-                                  "year int, month int, day int, parts int")
+    # Each day's files are written by tasks of their own, numbered on from the day before.
+    tasks, targets = 0, []
+    for day, size in sizes.items():
+        parts = -(-size // target_bytes)
+        targets.append((*day, tasks, parts))
+        tasks += parts
+    targets = spark.createDataFrame(targets, "year int, month int, day int, first int, parts int")
     rows = _read_files(spark, lake, schema, files)
     if keep is not None:
         rows = rows.where(keep)
-    # One row per day; equal rows may share a file.
-    part = F.pmod(F.xxhash64(*schema.fieldNames()), F.col("parts"))
+    task = (F.col("first") + F.pmod(F.xxhash64(*schema.fieldNames()), F.col("parts"))).cast("int")
     folder = f"{_merged(lake)}/rows/merge={uuid.uuid4().hex}"
-    (rows.join(F.broadcast(parts), list(DAY)).withColumn("part", part)
-     .repartition(*DAY, "part").select(schema.fieldNames())
+    # There is one target per day.
+    (rows.join(F.broadcast(targets), list(DAY)).repartitionById(tasks, task).select(schema.fieldNames())
      .write.partitionBy(*DAY).parquet(folder))
 
     manifest = _manifest(lake)

@@ -122,6 +122,9 @@ def test_replayed_lines_give_back_every_record(spark, tables_mid):
     assert_same_rows(spark_rows(back.select(columns))[1], spark_rows(typed.select(columns))[1], "round trip")
 
 
-def test_recovered_lake_equals_a_plain_ingest(spark, tables):
-    expected = ingest_jobs.ingest_ops.ingest_records(catalog.bus(spark, tables))
-    assert_same_rows(spark_rows(ingest_recovery(spark, tables))[1], spark_rows(expected)[1], "recovery")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_recovered_lake_holds_each_delivery_once(spark, data_dir, folder):
+    """Some messages are equal in every column; they are one delivery."""
+    bus = catalog.bus(spark, f"{data_dir}/{folder}")
+    expected = ingest_jobs.ingest_ops.ingest_records(bus.distinct())
+    assert_same_rows(spark_rows(ingest_recovery(spark, f"{data_dir}/{folder}"))[1], spark_rows(expected)[1], "recovery")

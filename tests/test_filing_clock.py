@@ -6,14 +6,17 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.operators.alerts import usage_alerts
 from meterflow.operators.consent import ConsentSnapshot
 from meterflow.operators.lake import typed_records
 from meterflow.operators.lateness import late_records
 from meterflow.plans import catalog
+from meterflow.plans.write_jobs import heavy_subscriber_stream
 from meterflow.sinks import VersionedTable
 from meterflow.sources import stream_lake
+from meterflow.streaming.heavy import HeavySubscribers
 from meterflow.streaming.monitor import (
     ON_TIME_USAGE,
     MonitorFolders,
@@ -99,3 +102,37 @@ def test_versions_survive_a_failed_write(spark, tmp_path):
     table.write(spark.range(7), 5)
     table.write(spark.range(9), 5)
     assert table.read(spark, schema).count() == 7
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_heavy_subscribers_of_each_day(spark, data_dir, folder):
+    days = catalog.lake(spark, f"{data_dir}/{folder}").where("number != 'number'").groupBy("year", "month", "day")
+    counts = days.agg(F.count("*").alias("all")).join(
+        catalog.lake(spark, f"{data_dir}/{folder}").groupBy("year", "month", "day", "number").count(), ["year", "month", "day"])
+    exact = counts.where("count > 0.01 * all AND number != 'number'").select("year", "month", "day", "number", "count")
+    assert_same_rows(spark_rows(heavy_subscriber_stream(spark, f"{data_dir}/{folder}"))[1], spark_rows(exact)[1], "heavy")
+
+
+def test_sketches_stay_within_their_error(spark, tmp_path):
+    """A day with far more subscribers than a sketch tracks, in several micro-batches."""
+    heavy = HeavySubscribers(str(tmp_path / "sketches"))
+    for batch in range(3):
+        rows = spark.range(batch * 100_000, (batch + 1) * 100_000).selectExpr(
+            "CASE WHEN id % 50 = 0 THEN 'two' WHEN id % 77 = 1 THEN 'one' ELSE string(id) END AS number",
+            "2025 AS year", "1 AS month", "1 AS day")
+        heavy(rows, batch)
+        heavy(rows, batch)   # a repeated micro-batch counts once
+    found = {r.number: r.records for r in heavy.by_day(spark).collect()}
+    assert found.keys() == {"one", "two"} and abs(found["two"] - 6000) <= 300 and abs(found["one"] - 3819) <= 300
+
+
+def test_alerts_with_a_consent_side_too_large_to_broadcast(spark, tables, tmp_path):
+    """The list that the stream keeps spreads the heaviest subscribers and changes no alert."""
+    folder, out = str(tmp_path / "lake"), MonitorFolders(str(tmp_path / "out"))
+    large = ConsentSnapshot.load(catalog.consent_entries(spark, tables), broadcast_max_rows=0)
+    file_in_order(catalog.lake(spark, tables), folder, 4)
+    watch(spark, folder, large, out, MonitorSettings(exclude_late=True))
+    close_alerts(spark, out, MonitorSettings(exclude_late=True))
+    assert HeavySubscribers(out.heavy_subscribers).newest(spark).count() > 0
+    expected = usage_alerts(typed_records(catalog.lake(spark, tables)), large, exclude_late=True)
+    assert_same_rows(spark_rows(read_alerts(spark, out))[1], spark_rows(expected)[1], "alerts")
