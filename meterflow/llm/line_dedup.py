@@ -80,7 +80,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     """The documents with every line removed that at least ``min_documents`` of them hold.
 
     All columns stay; ``text`` is the remaining lines, and ``n_lines`` and ``n_dropped``
-    count the lines before removal and the removed ones.  A null or empty text is one blank
+    count the lines before removal and the removed ones, unless ``docs`` has columns of these names.  A null or empty text is one blank
     line and comes back empty.  Each row counts as one document, repeated rows too.  An empty
     table gives an empty result.
 
@@ -91,12 +91,14 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     """
     spark = docs.sparkSession
     folder = folder or work_folder(spark, "line-runs")
-    key = row_key("doc_id", "text")
+    # Two independent hashes tell rows apart; one would mix up two of ten billion documents.
+    key, check = row_key("doc_id", "text"), F.xxhash64("text", "doc_id", F.lit(1))
     hashed = F.transform(F.split(whole("text"), "\n"), line_key)
     batch = F.shiftrightunsigned(key, 64 - BATCH_BITS).cast("int")
-    (docs.select(key.alias("_row"), hashed.alias("_lines"), batch.alias("_batch"))
+    (docs.select(key.alias("_row"), check.alias("_check"), hashed.alias("_lines"), batch.alias("_batch"))
      .write.parquet(f"{folder}/hashes"))
-    stored = spark.read.schema("_row bigint, _lines array<bigint>, _batch int").parquet(f"{folder}/hashes")
+    stored = (spark.read.schema("_row bigint, _check bigint, _lines array<bigint>, _batch int")
+              .parquet(f"{folder}/hashes"))
 
     lines = F.explode(F.array_distinct(F.array_compact("_lines"))).alias("line")
     (stored.select("_batch", lines).groupBy("_batch", "line").agg(F.count("*").alias("documents"))
@@ -106,15 +108,19 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     for batch in range(1 << BATCH_BITS):
         runs.add(counts.where(F.col("_batch") == batch).drop("_batch"))
 
-    found = (stored.select("_row", lines).join(runs.frequent(), "line")
-             .groupBy("_row").agg(F.collect_set("line").alias("_frequent")))
-    affected = stored.dropDuplicates(["_row"]).join(found, "_row").select("_row", "_lines", "_frequent")
-    joined = docs.withColumn("_row", key).join(affected, "_row", "left")
-    split = F.split(whole("text"), "\n")
-    kept = F.when(F.col("_frequent").isNull(), split).otherwise(F.filter(
-        split, lambda _, i: ~F.coalesce(F.array_contains("_frequent", F.get("_lines", i)), F.lit(False))))
-    return (joined.withColumn("_kept", kept)
-            .withColumns({"n_lines": F.size(split).cast("bigint"),
-                          "n_dropped": (F.size(split) - F.size("_kept")).cast("bigint")})
-            .withColumn("text", F.array_join("_kept", "\n"))
-            .select(*docs.columns, *[c for c in ("n_lines", "n_dropped") if c not in docs.columns]))
+    # Stored first, the frequent lines have a known size: Spark sends them to the documents, or
+    # splits the rows of a very common line over several tasks.
+    runs.frequent().write.parquet(f"{folder}/frequent")
+    frequent = spark.read.schema("line bigint").parquet(f"{folder}/frequent")
+    dropped = (stored.select("_row", "_check", F.posexplode("_lines").alias("place", "line")).join(frequent, "line")
+               .groupBy("_row", "_check").agg(F.collect_set("place").alias("_dropped")))
+    joined = (docs.withColumns({"_row": key, "_check": check, "_split": F.split(whole("text"), "\n")})
+              .join(dropped, ["_row", "_check"], "left"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_split") - 1), "_dropped")
+    kept = F.when(F.col("_dropped").isNull(), F.col("_split")).otherwise(
+        F.transform(places, lambda place: F.get("_split", place)))
+    added = {"n_lines": F.size("_split").cast("bigint"), "n_dropped": F.when(F.col("_dropped").isNull(), 0)
+             .otherwise(F.size("_dropped")).cast("bigint")}
+    return joined.select(
+        *[F.array_join(kept, "\n").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns],
+        *[value.alias(name) for name, value in added.items() if name not in docs.columns])

@@ -10,9 +10,11 @@ Documents with the same bag are collapsed first, so copies cost nothing further.
 bucket, documents are first compared with the ``LEADERS`` best-connected members only, those
 that share most buckets with others.  Copies that were edited apart stay closest to their
 common source, so this joins nearly all of a large group.  Members that are still apart from
-most of their bucket are then compared with everyone in it who is in another group and has
-enough shingles in common with any other document to be alike.  Pairs left out are within one
-group already or cannot be alike, so no group is missed.
+most of their bucket are then compared with every member of another group that they can be alike
+with.  Two documents can be alike only if the rare shingles that both have, and the common ones,
+make up enough of their texts.  Rare shingles are counted by joining on them, which is cheap as few
+documents hold one.  Pairs left out are within one group already or cannot be alike, so no group
+is missed.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ from meterflow.session import work_folder
 SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
-LEADERS = 4
+LEADERS = 1
+RARE = 16
 _SIGNED = "doc_id bigint, length bigint, bag_a bigint, bag_b bigint, bands array<bigint>"
 
 
@@ -98,20 +101,37 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "shingle", "times"])
 
 
-def own_shingles(docs: DataFrame) -> DataFrame:
-    """(doc_id, own): how many shingles a document has that no other one has; none gives no row."""
-    spread = docs.select("doc_id", "text").mapInArrow(_spread, "doc_id bigint, shingle bigint, times bigint")
-    return (spread.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"),
-                                          F.max("times").alias("times"))
-            .where("doc_id = last").groupBy("doc_id").agg(F.sum("times").alias("own")))
+def rare_shingles(shingles: DataFrame, most: int = RARE) -> DataFrame:
+    """The rows of (doc_id, shingle, times) whose shingle occurs in at most ``most`` of them."""
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("rows")).where(F.col("rows") > most)
+    return shingles.join(common.select("shingle"), "shingle", "left_anti")
+
+
+def pairs_sharing(rare: DataFrame, measured: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): the pairs of different parts that may be alike and share a rare shingle.
+
+    ``measured`` lists (doc_id, part, outside, length, common): a document's number of shingles, and
+    how many of them are common ones.  What two documents share is at most their shared rare
+    shingles and the fewer common ones, and has to be ``least`` of their joint length.  A shingle
+    that is rare joins only a few rows, so the work grows with their number.
+    """
+    least = threshold / (1 + threshold)
+    known = rare.join(measured, "doc_id")
+    one = known.where("outside").select("shingle", *[F.col(c).alias(f"one_{c}") for c in
+                                                     ("doc_id", "part", "length", "common", "times")])
+    shared = (one.join(known, "shingle").where("part != one_part")
+              .groupBy("one_doc_id", "doc_id", "one_length", "length", "one_common", "common")
+              .agg(F.sum(F.least("times", "one_times")).alias("shared")))
+    return (shared.where(F.col("shared") + F.least("one_common", "common") + 1e-6
+                         >= least * (F.col("one_length") + F.col("length")))
+            .select(F.least("one_doc_id", "doc_id").alias("a"), F.greatest("one_doc_id", "doc_id").alias("b")).distinct())
 
 
 def pairs_apart(located: DataFrame, threshold: float) -> DataFrame:
-    """(a, b): the pairs in a common bucket that may be alike but belong to different parts.
+    """(a, b): the pairs in a common bucket that belong to different parts and may be alike by common shingles alone.
 
     ``located`` lists (bucket, doc_id, part, largest, length, common): a document's part and its
-    bucket's largest one, its number of shingles, and at most how many of them any other
-    document has.  Two alike documents share at least ``least`` of their joint length, which
+    bucket's largest one, its number of shingles, and how many of them are common ones.  Two alike documents share at least ``least`` of their joint length, which
     ``common`` has to allow.  That bounds the length of possible partners, and documents are
     joined by classes of length within these bounds.  A document edited so much that it has
     no possible partner is not joined at all, and neither is a largest part with itself.
@@ -153,8 +173,11 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     banded = signed.join(firsts, "doc_id").select("doc_id", F.explode("bands").alias("bucket")).distinct()
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = save(banded.join(sizes, "bucket"), "buckets")
-    # All texts move once; the comparisons below read only those that share a bucket.
-    texts = save(docs.join(shared.select("doc_id").distinct(), "doc_id"), "texts")
+    # The ids are stored first, so that Spark knows their size and moves no text if they are few.
+    # The comparisons below read only the texts that share a bucket.
+    texts = save(docs.join(save(shared.select("doc_id").distinct(), "sharing"), "doc_id"), "texts")
+    lengths = save(signed.groupBy("doc_id").agg(F.min("length").alias("shortest"), F.max("length").alias("longest")),
+                   "lengths")
     connected = shared.groupBy("doc_id").agg(F.sum("size").alias("shares"))
     best = Window.partitionBy("bucket").orderBy(F.desc("shares"), "doc_id")
     leaders = (shared.join(connected, "doc_id").select("bucket", "shares", "doc_id")
@@ -164,7 +187,15 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
                  .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
                  .distinct(), "pairs")
 
+    def near_in_length(candidates: DataFrame) -> DataFrame:
+        """The pairs whose lengths allow the similarity at all."""
+        side = lambda end: lengths.select(*[F.col(c).alias(f"{c}_{end}") for c in lengths.columns])
+        return (candidates.join(side("a"), F.col("a") == F.col("doc_id_a")).join(side("b"), F.col("b") == F.col("doc_id_b"))
+                .where((F.col("longest_a") + 0.5 >= threshold * F.col("shortest_b"))
+                       & (F.col("longest_b") + 0.5 >= threshold * F.col("shortest_a"))).select("a", "b"))
+
     def linked(candidates: DataFrame, name: str) -> DataFrame:
+        candidates = save(near_in_length(candidates), f"{name}-candidates")
         compared = (candidates.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
                     .join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
                     .select("a", "b", "text_a", "text_b")
@@ -178,15 +209,21 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
              .groupBy("bucket").agg(F.max_by("part", F.struct("size", "part")).alias("largest"),
                                     F.count("*").alias("parts")).where("parts > 1").drop("parts"))
     divided = save(located.join(split, "bucket"), "divided")
-    members = divided.select("doc_id").distinct()
-    lengths = (signed.join(members, "doc_id").groupBy("doc_id")
-               .agg(F.collect_set("length").alias("lengths"), F.count("*").alias("rows")))
+    outside = F.max(F.col("part") != F.col("largest")).alias("outside")
+    members = save(divided.groupBy("doc_id", "part").agg(outside), "members")
+    spread = save(texts.join(members.select("doc_id"), "doc_id").select("doc_id", "text")
+                  .mapInArrow(_spread, "doc_id bigint, shingle bigint, times bigint"), "shingles")
+    rare = save(rare_shingles(spread), "rare-shingles")
+    held = rare.groupBy("doc_id").agg(F.sum("times").alias("rare"))
     # Rows that share an id may hold different texts; all their shingles count as common.
-    own = F.when(F.col("rows") == 1, F.coalesce("own", F.lit(0))).otherwise(0)
-    measured = save(lengths.join(own_shingles(texts.join(members, "doc_id")), "doc_id", "left")
-                    .select("doc_id", own.alias("own"), F.explode("lengths").alias("length"))
-                    .select("doc_id", "length", (F.col("length") - F.col("own")).alias("common")), "lengths")
-    apart = save(pairs_apart(divided.join(measured, "doc_id"), threshold).join(pairs, ["a", "b"], "left_anti"),
+    rows = signed.groupBy("doc_id").agg(F.collect_set("length").alias("lengths"), F.count("*").alias("rows"))
+    own = F.when(F.col("rows") == 1, F.coalesce("rare", F.lit(0))).otherwise(0)
+    measured = save(members.join(rows, "doc_id").join(held, "doc_id", "left")
+                    .select("doc_id", "part", "outside", own.alias("own"), F.explode("lengths").alias("length"))
+                    .select("doc_id", "part", "outside", "length", (F.col("length") - F.col("own")).alias("common")),
+                    "measured")
+    by_common = pairs_apart(divided.join(measured.drop("part", "outside"), "doc_id"), threshold)
+    apart = save(by_common.union(pairs_sharing(rare, measured, threshold)).distinct().join(pairs, ["a", "b"], "left_anti"),
                  "pairs-apart")
     part = located.select("doc_id", "part").distinct()
     bridges = (linked(apart, "links-apart")

@@ -25,6 +25,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.session import work_folder
+
 MIN_REVISIT_BYTES = 100
 #: A file is closed once it holds this many compressed bytes.
 FILE_BYTES = 64 << 20
@@ -91,13 +93,17 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
 
     Pages with equal payloads of at least ``MIN_REVISIT_BYTES`` refer to the one with the
     smallest id.  Only content that occurs more than once takes part in the join, as one
-    narrow row each.
+    narrow row each.  Those rows are stored first: Spark then knows their size and sends them
+    to the pages, or splits the copies of a very common page over several tasks.
     """
+    spark, folder = pages.sparkSession, work_folder(pages.sparkSession, "repeated-pages")
     pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"),
                          F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     pages = pages.withColumn("payload_digest", F.sha2("payload", 256))
     firsts = (pages.where(F.length("payload") >= MIN_REVISIT_BYTES).groupBy("payload_digest")
               .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    firsts.write.parquet(folder)
+    firsts = spark.read.schema(firsts.schema).parquet(folder)
     return (pages.join(firsts, "payload_digest", "left")
             .withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first")))
             .select("page_id", "url", "payload", "payload_digest", "refers_to"))

@@ -47,3 +47,10 @@ def test_runs_add_up_over_batches_and_levels(spark, tmp_path):
         runs.add(spark.createDataFrame(list(counts.items()), "line bigint, documents bigint"))
     assert max(map(len, runs.levels)) < 3 and len(runs.levels) > 2
     assert {r.line for r in runs.frequent().collect()} == {line for line, n in total.items() if n >= 10}
+
+
+def test_columns_of_the_caller_stay(spark):
+    docs = documents(spark, ["a\nb"] * 3).withColumn("n_lines", F.lit(-1))
+    kept = drop_repeated_lines(docs, 2)
+    assert kept.columns == [*docs.columns, "n_dropped"]
+    assert {(r.text, r.n_lines, r.n_dropped) for r in kept.collect()} == {("", -1, 2)}
