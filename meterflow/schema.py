@@ -110,3 +110,16 @@ LATE_COUNTS = T.StructType([
 
 # Update-mode late counts carry the micro-batch that emitted them.
 LATE_UPDATES = T.StructType(LATE_COUNTS.fields + [T.StructField("batch_id", T.LongType())])
+
+# Alerts on usage above the usual profile, without the micro-batch that raised them.
+DEVIATIONS = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("day", T.IntegerType()),
+    T.StructField("number", T.StringType()),
+    T.StructField("signature", T.StringType()),
+    T.StructField("hour", T.IntegerType()),
+    T.StructField("raised_at", T.TimestampType()),
+    T.StructField("usage_so_far", T.DoubleType()),
+    T.StructField("baseline", T.DoubleType()),
+])

@@ -13,9 +13,11 @@ from meterflow.operators.consent import ConsentSnapshot
 from meterflow.operators.lake import typed_records
 from meterflow.operators.lateness import late_records
 from meterflow.plans import catalog
-from meterflow.plans.write_jobs import heavy_subscriber_stream
-from meterflow.sinks import VersionedTable
+from meterflow.plans.write_jobs import deviation_alert_stream, heavy_subscriber_stream
+from meterflow.sinks import BatchTable, VersionedTable
 from meterflow.sources import stream_lake
+from meterflow.streaming.consent_uploads import ConsentUploads
+from meterflow.streaming.deviation import DeviationAlerts, usual_usage
 from meterflow.streaming.heavy import HeavySubscribers
 from meterflow.streaming.monitor import (
     ON_TIME_USAGE,
@@ -28,7 +30,7 @@ from meterflow.streaming.monitor import (
     read_messages,
     start_monitor,
 )
-from tests.builders import consent_df, lake_df
+from tests.builders import consent_df, lake_df, rome
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -136,3 +138,32 @@ def test_alerts_with_a_consent_side_too_large_to_broadcast(spark, tables, tmp_pa
     assert HeavySubscribers(out.heavy_subscribers).newest(spark).count() > 0
     expected = usage_alerts(typed_records(catalog.lake(spark, tables)), large, exclude_late=True)
     assert_same_rows(spark_rows(read_alerts(spark, out))[1], spark_rows(expected)[1], "alerts")
+
+
+def test_deviations_do_not_depend_on_how_the_lake_is_cut(spark, tables, tmp_path):
+    """Six micro-batches and a stop give what one micro-batch gives, each alert once."""
+    folder, alerts = str(tmp_path / "lake"), BatchTable(str(tmp_path / "alerts"))
+    usual = usual_usage(catalog.stored_profiles(spark, tables), 2024, 12)
+    consents = catalog.consents(spark, tables)
+    lake = catalog.lake(spark, tables)
+    for first, part in ((0, "month = 1"), (3, "month > 1")):
+        file_in_order(lake.where(part), folder, 3, first=first)
+        records = consents.keep(typed_records(stream_lake(spark, folder, max_files=1)))
+        (records.join(usual, ["number", "signature", "hour"]).writeStream.trigger(availableNow=True)
+         .foreachBatch(DeviationAlerts(str(tmp_path / "totals"), alerts))
+         .option("checkpointLocation", str(tmp_path / "checkpoint")).start().awaitTermination())
+    got = spark.read.parquet(str(tmp_path / "alerts")).drop("batch_id")
+    expected = deviation_alert_stream(spark, tables)
+    assert expected.count() > 0
+    assert_same_rows(spark_rows(got)[1], spark_rows(expected)[1], "deviations")
+
+
+def test_a_record_is_judged_by_the_consent_file_in_force(spark, tmp_path):
+    uploads = ConsentUploads(str(tmp_path / "consents"))
+    lake = lake_df(spark, [("1", "video", 1, "2025-01-01 09:00:00", f"2025-01-0{day} 10:00:00") for day in (1, 2, 3, 4)])
+    assert uploads.keep(lake).count() == 0
+    uploads.upload(consent_df(spark, [("1", "yes")]), rome("2025-01-02 10:00:00"))
+    uploads.upload(consent_df(spark, [("1", "yes"), ("1", "no")]), rome("2025-01-04 10:00:00"))
+    # An upload that has not been completed is not in force.
+    os.makedirs(tmp_path / "consents" / f"version-{10**15:012d}")
+    assert sorted(r.day for r in uploads.keep(lake).collect()) == [2, 3]
