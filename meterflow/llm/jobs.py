@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from meterflow.llm import (
     decontamination,
     exact_dedup,
-    fingerprints,
     language_id,
     line_dedup,
     near_dedup,
@@ -25,8 +24,6 @@ from meterflow.llm import (
     toxicity,
     warc,
 )
-from meterflow.llm.neighbours import with_next
-from meterflow.llm.text import whole
 from meterflow.session import work_folder
 
 
@@ -44,27 +41,6 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
-    """Fingerprint every document and an edited copy of it, and compare both and the next document.
-
-    The edited copy ends in the opening of the next document, by id, in place of its own last
-    quarter.  It shows how far a fingerprint follows an edit.
-    """
-    docs = (table(spark, tables, "documents").select("doc_id", whole("text").alias("text"))
-            .withColumn("sketch", fingerprints.sketch("text")))
-    quarter = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - quarter),
-                      F.substring("next_text", F.lit(1), quarter))
-    compared = (with_next(docs, "doc_id", ["text", "sketch"]).withColumn("edited", edited)
-                .withColumn("edited_sketch", fingerprints.sketch("edited")))
-    return compared.select(
-        "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        fingerprints.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        fingerprints.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
-
-
 def secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials found in every document: counts, places, and a digest of the basic kinds."""
     base = [rule.kind for rule in secret_scan.BASE_RULES]
