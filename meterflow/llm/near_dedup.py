@@ -130,7 +130,7 @@ def pairs_sharing(rare: DataFrame, measured: DataFrame, threshold: float) -> Dat
 def pairs_apart(located: DataFrame, threshold: float) -> DataFrame:
     """(a, b): the pairs in a common bucket that belong to different parts and may be alike by common shingles alone.
 
-    ``located`` lists (bucket, doc_id, part, largest, length, common): a document's part and its
+    ``located`` lists (bucket, doc_id, part, largest, length, common, buckets): a document's part and its
     bucket's largest one, its number of shingles, and how many of them are common ones.  Two alike documents share at least ``least`` of their joint length, which
     ``common`` has to allow.  That bounds the length of possible partners, and documents are
     joined by classes of length within these bounds.  A document edited so much that it has
@@ -142,10 +142,12 @@ def pairs_apart(located: DataFrame, threshold: float) -> DataFrame:
     outside = (located.where((F.col("part") != F.col("largest")) & (longest >= shortest))
                .select("bucket", F.col("doc_id").alias("one"), F.col("part").alias("own"),
                        F.col("length").alias("one_length"), F.col("common").alias("one_common"),
-                       F.explode(F.sequence(step(F.greatest(shortest, F.lit(0.5))), step(longest))).alias("class")))
+                       F.col("buckets").alias("one_buckets"), F.explode(F.sequence(step(F.greatest(shortest, F.lit(0.5))), step(longest))).alias("class")))
     possible = F.least("one_common", "common") + 1e-6 >= least * (F.col("one_length") + F.col("length"))
+    # A pair that shares several buckets is made in the first of them only.
+    here = F.array_min(F.array_intersect("one_buckets", "buckets")) == F.col("bucket")
     return (outside.join(located.withColumn("class", step(F.col("length"))), ["bucket", "class"])
-            .where((F.col("part") != F.col("own")) & possible)
+            .where((F.col("part") != F.col("own")) & possible & here)
             .select(F.least("one", "doc_id").alias("a"), F.greatest("one", "doc_id").alias("b")).distinct())
 
 
@@ -222,7 +224,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
                     .select("doc_id", "part", "outside", own.alias("own"), F.explode("lengths").alias("length"))
                     .select("doc_id", "part", "outside", "length", (F.col("length") - F.col("own")).alias("common")),
                     "measured")
-    by_common = pairs_apart(divided.join(measured.drop("part", "outside"), "doc_id"), threshold)
+    buckets = divided.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets"))
+    by_common = pairs_apart(divided.join(measured.drop("part", "outside").join(buckets, "doc_id"), "doc_id"), threshold)
     apart = save(by_common.union(pairs_sharing(rare, measured, threshold)).distinct().join(pairs, ["a", "b"], "left_anti"),
                  "pairs-apart")
     part = located.select("doc_id", "part").distinct()
