@@ -17,6 +17,9 @@ WIRE_SEPARATOR = ","
 # Text that marks a stray header row inside stored data.
 HEADER_NUMBER = "number"
 
+# Environment variable that gives the commands the secret key of the number hashes.
+KEY_VARIABLE = "METERFLOW_NUMBER_KEY"
+
 # Usage alerts: window length, slide (None means tumbling) and threshold.
 # A window alerts when its total is strictly above the threshold.
 ALERT_WINDOW = "30 seconds"

@@ -1,7 +1,7 @@
 """Column expressions used inside the operators.
 
-All of them are compositions of Spark built-ins, so they run in the JVM,
-take part in whole-stage code generation and never ship rows to Python.
+All but ``keyed_hash``, whose key must not show in plans, are compositions of Spark built-ins, so they
+run in the JVM, take part in whole-stage code generation and never ship rows to Python.
 They are also independent of ``spark.sql.session.timeZone``: every local
 date, hour or printed time names its zone explicitly.
 """
@@ -17,6 +17,7 @@ from meterflow.functions.clock import (
 )
 from meterflow.functions.wire import (
     is_decimal_text,
+    keyed_hash,
     mask_number,
     plain_decimal,
     pseudonymise,
@@ -26,6 +27,7 @@ from meterflow.functions.wire import (
 __all__ = [
     "format_local",
     "is_decimal_text",
+    "keyed_hash",
     "local_date",
     "local_hour",
     "local_seconds",

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hmac
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,14 +20,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def pseudonymise(number: Column | str) -> Column:
-    """Lower-case hex MD5 of the number's UTF-8 bytes.
+def pseudonymise(number: Column | str, key: str | None = None) -> Column:
+    """Lower-case hex MD5 of the number's UTF-8 bytes, hashed again with ``key`` if there is one.
 
-    Unsalted so that hashes equal those already stored in the lake; it
-    hides numbers from casual readers but is not anonymisation, since short
+    Without a key it hides numbers from casual readers but is not anonymisation, since short
     numbers can be recovered by enumeration.
     """
-    return F.md5(_col(number))
+    return F.md5(_col(number)) if key is None else keyed_hash(F.md5(_col(number)), key)
+
+
+def keyed_hash(text: Column | str, key: str) -> Column:
+    """Lower-case hex HMAC-SHA-256 of a text; null stays null.
+
+    The key is part of the function's code.  As a literal of a Spark expression it would show in
+    plans and event logs.
+    """
+    secret = key.encode()
+
+    @F.pandas_udf("string")
+    def keyed(texts: pd.Series) -> pd.Series:
+        places, distinct = pd.factorize(texts)
+        hashed = [hmac.digest(secret, t.encode(), "sha256").hex() for t in distinct]
+        # A null has place -1.
+        return pd.Series(np.array([*hashed, None], dtype=object)[places])
+
+    return keyed(_col(text))
 
 
 def mask_number(hashed: Column | str) -> Column:

@@ -25,19 +25,19 @@ from meterflow.functions import pseudonymise
 from meterflow.session import ensure_checkpoint_dir
 
 
-def resolve_consents(entries: DataFrame, granted: str = CONSENT_GRANTED) -> DataFrame:
+def resolve_consents(entries: DataFrame, granted: str = CONSENT_GRANTED, key: str | None = None) -> DataFrame:
     """One decision per non-null number: ``number, number_hash, consent, consents``.
 
     ``consent`` is the raw value of the number's row with the greatest
     ``line_no``; ``consents`` is true only when that value equals ``granted``
-    exactly.  Numbers are compared as exact text.
+    exactly.  Numbers are compared as exact text.  ``key`` is the one that traffic is hashed with, if any.
     """
     last = (entries.where(F.col("number").isNotNull())
             .groupBy("number")
             .agg(F.max_by("consent", "line_no").alias("consent")))
     return last.select(
         "number",
-        pseudonymise("number").alias("number_hash"),
+        pseudonymise("number", key).alias("number_hash"),
         "consent",
         F.col("consent").eqNullSafe(granted).alias("consents"),
     )
@@ -115,8 +115,8 @@ class ConsentSnapshot:
     @classmethod
     def load(cls, entries: DataFrame, *, materialise: bool = False,
              granted: str = CONSENT_GRANTED,
-             broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> "ConsentSnapshot":
-        decisions = resolve_consents(entries, granted)
+             broadcast_max_rows: int = BROADCAST_MAX_ROWS, key: str | None = None) -> "ConsentSnapshot":
+        decisions = resolve_consents(entries, granted, key)
         if materialise:
             ensure_checkpoint_dir(decisions.sparkSession)
             decisions = decisions.checkpoint(eager=True)

@@ -97,16 +97,16 @@ def delivery_key() -> Column:
     return F.md5(F.concat_ws("|", *texts))
 
 
-def lake_rows(classified: DataFrame, zone: str = ZONE, *kept: str) -> DataFrame:
+def lake_rows(classified: DataFrame, zone: str = ZONE, *kept: str, key: str | None = None) -> DataFrame:
     """Valid messages as pseudonymised lake rows filed by local delivery date.
 
     Each delivery gives one row: re-deliveries are kept because records
     carry no id that would tell a re-delivery from a genuine repeat.  The
-    columns named in ``kept`` follow the lake's own.
+    columns named in ``kept`` follow the lake's own.  With ``key``, numbers get keyed hashes.
     """
     filed = local_date("delivery_time", zone)
     return classified.where(F.col("reason").isNull()).select(
-        pseudonymise("_number").alias("number"),
+        pseudonymise("_number", key).alias("number"),
         F.col("_signature").alias("signature"),
         F.col("_usage").alias("usage"),
         F.col("_event_time").alias("event_time"),

@@ -7,47 +7,31 @@ Spark's logs ever see the number.
 from __future__ import annotations
 
 import hashlib
+import hmac
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow import schema
-from meterflow.session import work_folder
-from meterflow.sinks import file_system, partition_path, write_profiles
-from meterflow.sinks.files import PROFILE_VALUE_COLUMNS
-from meterflow.sources import read_profiles
-from meterflow.sources.lake_files import empty_folders, remove_rows
+from meterflow.plans.profile_table import replace_profile_rows
+from meterflow.sources.lake_files import remove_rows
 
 
 def erase_subscriber(spark: SparkSession, number: str, lake: str, profiles: str,
-                     lake_schema: T.StructType = schema.LAKE) -> None:
+                     lake_schema: T.StructType = schema.LAKE, key: str | None = None) -> None:
     """Remove every record and profile row of the clear ``number``, taken as exact text.
 
+    ``key`` is the one that the stores' numbers are hashed with, if any (see ``rekeying``).
     Only days and months that hold the subscriber are rewritten, and no file keeps the rows.
     Running it again changes nothing, or finishes a run that failed.
     """
     hashed = hashlib.md5(number.encode()).hexdigest()
-    remove_rows(spark, lake, lake_schema, F.col("number") == hashed)
-    _erase_profiles(spark, profiles, hashed)
-
-
-def _erase_profiles(spark: SparkSession, table: str, hashed: str) -> None:
-    stored, own = read_profiles(spark, table), F.coalesce(F.col("number") == hashed, F.lit(False))
-    months = stored.where(own).select("year", "month").distinct()
-    touched = {tuple(r) for r in months.collect()}
-    if not touched:
-        return
-    # The rows to keep are set aside first: a month cannot be replaced while it is read.
-    aside = work_folder(spark, "profiles-kept")
-    stored.where(~own).join(F.broadcast(months), ["year", "month"], "left_semi").write.parquet(aside)
-    kept = spark.read.schema(schema.PROFILE).parquet(aside)
-    write_profiles(kept, table)
-    emptied = touched - {tuple(r) for r in kept.select("year", "month").distinct().collect()}
-    values = T.StructType([f for f in schema.PROFILE.fields if f.name in PROFILE_VALUE_COLUMNS])
-    empty_folders(spark, [partition_path(table, {"year": y, "month": m}) for y, m in emptied], values)
-    fs, folder = file_system(spark, aside)
-    fs.delete(folder, True)
+    if key is not None:
+        hashed = hmac.digest(key.encode(), hashed.encode(), "sha256").hex()
+    own = F.coalesce(F.col("number") == hashed, F.lit(False))
+    remove_rows(spark, lake, lake_schema, own)
+    replace_profile_rows(spark, profiles, own, lambda rows: rows.where(~own))
 
 
 def store_totals(lake: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ failure.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,9 +22,18 @@ from meterflow.config import ZONE
 from meterflow.operators.lake import is_stray_header, typed_records
 from meterflow.operators.profile import hourly_profile
 from meterflow.schema import PROFILE
-from meterflow.sinks import make_folder, overwrite_partition, write_profile_month, write_profiles
+from meterflow.session import work_folder
+from meterflow.sinks import (
+    file_system,
+    make_folder,
+    overwrite_partition,
+    partition_path,
+    write_profile_month,
+    write_profiles,
+)
 from meterflow.sinks.files import PROFILE_VALUE_COLUMNS
-from meterflow.sources import select_month
+from meterflow.sources import read_profiles, select_month
+from meterflow.sources.lake_files import empty_folders
 
 
 def refresh_month(lake: DataFrame, table: str, year: int, month: int, zone: str = ZONE) -> str:
@@ -80,3 +90,23 @@ def scheduled_refresh(lake: DataFrame, table: str, log: str, now: dt.datetime,
         write_profiles(hourly_profile(typed_records(seen.where(wanted), zone), zone=zone), table)
     spark.range(1).select(F.lit(now).alias("finished_to")).write.mode("append").parquet(log)
     return months
+
+
+def replace_profile_rows(spark: SparkSession, table: str, old: Column,
+                         change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace every month that has rows for which ``old`` is true by what ``change`` makes of its rows."""
+    stored = read_profiles(spark, table)
+    months = stored.where(old).select("year", "month").distinct()
+    touched = {tuple(r) for r in months.collect()}
+    if not touched:
+        return
+    # The new rows are set aside first: a month cannot be replaced while it is read.
+    aside = work_folder(spark, "profiles-kept")
+    change(stored.join(F.broadcast(months), ["year", "month"], "left_semi")).write.parquet(aside)
+    kept = spark.read.schema(PROFILE).parquet(aside)
+    write_profiles(kept, table)
+    emptied = touched - {tuple(r) for r in kept.select("year", "month").distinct().collect()}
+    values = T.StructType([f for f in PROFILE.fields if f.name in PROFILE_VALUE_COLUMNS])
+    empty_folders(spark, [partition_path(table, {"year": y, "month": m}) for y, m in emptied], values)
+    fs, folder = file_system(spark, aside)
+    fs.delete(folder, True)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,9 +92,9 @@ def replaced_files(spark: SparkSession, lake: str) -> DataFrame:
     return _manifest(lake).read(spark, _MANIFEST).where("not live").select("path")
 
 
-def _rewrite(spark: SparkSession, lake: str, schema: T.StructType, files: list, keep: Column | None,
-             target_bytes: int) -> None:
-    """Replace ``files``, which are all live ones of their days, by few that hold the rows to ``keep``."""
+def _rewrite(spark: SparkSession, lake: str, schema: T.StructType, files: list,
+             change: Callable[[DataFrame], DataFrame], target_bytes: int) -> None:
+    """Replace ``files``, which are all live ones of their days, by few that hold what ``change`` makes of their rows."""
     sizes: dict[tuple, int] = {}
     for f in files:
         sizes[f.year, f.month, f.day] = sizes.get((f.year, f.month, f.day), 0) + f.length
@@ -105,9 +105,7 @@ def _rewrite(spark: SparkSession, lake: str, schema: T.StructType, files: list,
         targets.append((*day, tasks, parts))
         tasks += parts
     targets = spark.createDataFrame(targets, "year int, month int, day int, first int, parts int")
-    rows = _read_files(spark, lake, schema, files)
-    if keep is not None:
-        rows = rows.where(keep)
+    rows = change(_read_files(spark, lake, schema, files))
     task = (F.col("first") + F.pmod(F.xxhash64(*schema.fieldNames()), F.col("parts"))).cast("int")
     folder = f"{_merged(lake)}/rows/merge={uuid.uuid4().hex}"
     # There is one target per day.
@@ -134,23 +132,30 @@ def merge_days(spark: SparkSession, lake: str, schema: T.StructType, before: dt.
                .where(F.col("files") > F.ceil(F.col("bytes") / target_bytes)))
     found = files.join(crowded.select(*DAY), list(DAY), "left_semi").collect()
     if found:
-        _rewrite(spark, lake, schema, found, None, target_bytes)
+        _rewrite(spark, lake, schema, found, lambda rows: rows, target_bytes)
     return len({(f.year, f.month, f.day) for f in found})
 
 
 def remove_rows(spark: SparkSession, lake: str, schema: T.StructType, doomed: Column,
                 target_bytes: int = TARGET_BYTES) -> int:
-    """Remove the rows for which ``doomed`` is true, from every file; returns the number of days rewritten.
+    """Remove the rows for which ``doomed`` is true, from every file; returns the number of days rewritten."""
+    return replace_rows(spark, lake, schema, doomed, lambda rows: rows.where(~F.coalesce(doomed, F.lit(False))), target_bytes)
 
-    The other rows of the days concerned are rewritten as merged files, so streams do not read
-    them again.  All files that still hold such rows are then out of use, and their folders are
-    overwritten with an empty file.  Running it again finishes a run that failed.
+
+def replace_rows(spark: SparkSession, lake: str, schema: T.StructType, old: Column,
+                 change: Callable[[DataFrame], DataFrame], target_bytes: int = TARGET_BYTES) -> int:
+    """Rewrite every day that has rows for which ``old`` is true; returns the number of these days.
+
+    ``change`` takes all rows of such days and must leave none that is old.  What it returns is
+    written as merged files, so streams do not read it again.  All files that still hold old
+    rows are then out of use, and their folders are overwritten with an empty file.  Running it
+    again finishes a run that failed.
     """
-    gone = F.coalesce(doomed, F.lit(False))
+    gone = F.coalesce(old, F.lit(False))
     touched = current_lake(spark, lake, schema).where(gone).select(*DAY).distinct()
     files = _live(spark, lake, _manifest(lake).read(spark, _MANIFEST)).join(touched, list(DAY), "left_semi").collect()
     if files:
-        _rewrite(spark, lake, schema, files, ~gone, target_bytes)
+        _rewrite(spark, lake, schema, files, change, target_bytes)
 
     manifest = _manifest(lake).read(spark, _MANIFEST)
     live = {f.path.rsplit("/", 1)[0] for f in _live(spark, lake, manifest).select("path").collect()}

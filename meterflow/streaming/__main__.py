@@ -10,14 +10,17 @@
 Consents are read once at start (Parquet with ``line_no, number, consent``,
 or a headed ``number,consent`` CSV when the path ends in ``.csv``).  With
 ``--bus`` the lake is the one this ingest writes; without it, the stored
-lake layout with wall-clock texts is tailed.
+lake layout with wall-clock texts is tailed.  If the variable ``METERFLOW_NUMBER_KEY`` is set, its value is
+the key that subscriber numbers are hashed with.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
+from meterflow.config import KEY_VARIABLE
 from meterflow.operators.consent import ConsentSnapshot
 from meterflow.operators.lake import typed_records
 from meterflow.session import build_session
@@ -55,17 +58,17 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("--bus needs --quarantine")
 
     spark = build_session("meterflow-monitor", args.master, streaming=True)
-    queries = []
+    queries, key = [], os.environ.get(KEY_VARIABLE) or None
     if args.bus:
         queries.append(start_ingest(stream_bus(spark, args.bus), args.lake, args.quarantine,
                                     f"{args.out}/checkpoints/ingest",
                                     available_now=args.available_now,
-                                    counts=f"{args.out}/ingest_counts"))
+                                    counts=f"{args.out}/ingest_counts", key=key))
         if args.available_now:
             queries.pop().awaitTermination()
     entries = (read_consent_csv(spark, args.consents) if args.consents.endswith(".csv")
                else read_consent_entries(spark, args.consents))
-    consents = ConsentSnapshot.load(entries, materialise=True)
+    consents = ConsentSnapshot.load(entries, materialise=True, key=key)
     settings = MonitorSettings(args.window, args.slide, args.threshold, args.watermark_seconds, args.late_limit,
                                args.exclude_late, "arrival_time" if args.delay_clock == "filing" else None)
     make_folder(spark, args.lake)

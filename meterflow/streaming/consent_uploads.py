@@ -19,9 +19,10 @@ from meterflow.sinks import VersionedTable
 
 
 class ConsentUploads:
-    """The consent files uploaded so far, under ``path``."""
+    """The consent files uploaded so far, under ``path``; ``key`` is the one that traffic is hashed with, if any."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, key: str | None = None):
+        self.key = key
         # Every upload stays: records filed under an old one may have to be judged again.
         self.table = VersionedTable(path, keep=1 << 31)
 
@@ -34,7 +35,7 @@ class ConsentUploads:
         versions = self.table.versions(spark)
         granted = spark.createDataFrame([], "upload bigint, number_hash string")
         for version in versions:
-            decisions = resolve_consents(self.table.read(spark, schema.CONSENT_ENTRIES, version))
+            decisions = resolve_consents(self.table.read(spark, schema.CONSENT_ENTRIES, version), key=self.key)
             granted = granted.union(decisions.where("consents").select(F.lit(version).alias("upload"), "number_hash"))
         return granted, versions
 

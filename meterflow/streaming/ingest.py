@@ -85,10 +85,11 @@ def batch_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("messages"))
 
 
-def _filed_rows(classified: DataFrame, lake: str, quarantine: str, zone: str) -> list[tuple[DataFrame, str]]:
+def _filed_rows(classified: DataFrame, lake: str, quarantine: str, zone: str,
+                key: str | None) -> list[tuple[DataFrame, str]]:
     """The rows for the lake and for the quarantine, each with its delivery's key."""
     keyed = classified.withColumn("delivery", delivery_key())
-    return [(lake_rows(keyed, zone, "delivery", "message_id"), lake),
+    return [(lake_rows(keyed, zone, "delivery", "message_id", key=key), lake),
             (_with_filing(rejected_rows(keyed, "delivery"), zone), quarantine)]
 
 
@@ -97,22 +98,23 @@ class IngestBatch:
 
     With ``counts`` set, the number of filed and rejected messages of every
     batch is kept in that table, one ``batch_id`` folder per batch.  With ``distinct``,
-    messages equal in every column are one delivery and filed once.
+    messages equal in every column are one delivery and filed once.  With ``key``, numbers get keyed hashes.
     """
 
     def __init__(self, lake: str, quarantine: str, counts: str | None = None, zone: str = ZONE,
-                 distinct: bool = False):
+                 distinct: bool = False, key: str | None = None):
         self.lake = lake
         self.quarantine = quarantine
         self.counts = BatchTable(counts) if counts else None
         self.zone = zone
         self.distinct = distinct
+        self.key = key
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         classified = classify(batch, self.zone).persist()
         query = _query_name(batch)
         try:
-            for rows, path in _filed_rows(classified, self.lake, self.quarantine, self.zone):
+            for rows, path in _filed_rows(classified, self.lake, self.quarantine, self.zone, self.key):
                 run = f"{query}-{batch_id:012d}"
                 file_run(unfiled(rows, path, query, run if self.distinct else None), path, run)
             if self.counts is not None:
@@ -123,19 +125,20 @@ class IngestBatch:
 
 def start_ingest(bus: DataFrame, lake: str, quarantine: str, checkpoint: str,
                  every: str | None = "120 seconds", available_now: bool = False,
-                 counts: str | None = None, zone: str = ZONE, distinct: bool = False) -> StreamingQuery:
+                 counts: str | None = None, zone: str = ZONE, distinct: bool = False,
+                 key: str | None = None) -> StreamingQuery:
     """Start the ingest query on a streaming bus DataFrame.
 
     ``every`` is the processing-time trigger (how often files are flushed);
     ``available_now`` processes what is there and stops, for backfills and
     tests; ``counts`` names a table for per-batch filed/rejected counts;
-    ``distinct`` files messages that are equal in every column once.
+    ``distinct`` files messages that are equal in every column once; ``key`` hashes numbers with a key.
     The lake's folder is created, so that streams can tail it before the first
     message; the quarantine folder is readable by its owner only.
     """
     make_folder(bus.sparkSession, lake)
     private_folder(bus.sparkSession, quarantine)
-    writer = (bus.writeStream.foreachBatch(IngestBatch(lake, quarantine, counts, zone, distinct))
+    writer = (bus.writeStream.foreachBatch(IngestBatch(lake, quarantine, counts, zone, distinct, key))
               .option("checkpointLocation", checkpoint)
               .queryName(f"ingest@{hashlib.md5(checkpoint.encode()).hexdigest()[:8]}"))
     if available_now:
@@ -164,7 +167,7 @@ def deliveries_on(bus: DataFrame, day: dt.date, zone: str = ZONE) -> DataFrame:
 
 
 def backfill_day(bus: DataFrame, lake: str, quarantine: str, day: dt.date,
-                 zone: str = ZONE, distinct: bool = False) -> None:
+                 zone: str = ZONE, distinct: bool = False, key: str | None = None) -> None:
     """Re-ingest one local delivery day in batch, filing what the lake lacks.
 
     The day then has exactly the rows the stream files for it, in the lake and in the
@@ -175,7 +178,7 @@ def backfill_day(bus: DataFrame, lake: str, quarantine: str, day: dt.date,
     run = f"backfill-{uuid.uuid4().hex}"
     classified = classify(deliveries_on(bus, day, zone), zone).persist()
     try:
-        for rows, path in _filed_rows(classified, lake, quarantine, zone):
+        for rows, path in _filed_rows(classified, lake, quarantine, zone, key):
             file_run(unfiled(rows, path, run, run if distinct else None), path, run)
     finally:
         classified.unpersist()

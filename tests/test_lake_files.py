@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import hmac
 import io
 import os
 
@@ -11,13 +12,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow import maintenance, schema
+from meterflow.operators.consent import ConsentSnapshot
+from meterflow.operators.ingest import ingest_records
 from meterflow.operators.lake import typed_records
 from meterflow.operators.profile import as_stored, hourly_profile
-from meterflow.plans import catalog
+from meterflow.plans import catalog, rekeying
 from meterflow.plans.erasure import erase_subscriber
 from meterflow.sinks import VersionedTable
-from meterflow.sources import lake_files, read_lake, read_profiles, stream_lake
+from meterflow.sources import lake_files, read_ingested_lake, read_lake, read_profiles, stream_lake
 from meterflow.sources.csv_lake import import_csv_lake, read_csv_lake
+from meterflow.streaming.ingest import backfill_day, deliveries_on
 from tests.brute_force import md5
 from tests.builders import lake_df, rome
 from tests.compare import assert_same_rows, spark_rows
@@ -150,3 +154,57 @@ def test_commands(spark, tables, lake, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr("sys.stdin", io.StringIO("00770000000\n"))
     assert maintenance.main(["erase", "--lake", lake, "--profiles", table]) == 0
     assert read_lake(spark, lake).where(F.col("number") == md5("00770000000")).count() == 0
+    monkeypatch.setenv("METERFLOW_NUMBER_KEY", "made-up key")
+    assert maintenance.main(["rekey", "--lake", lake, "--profiles", table]) == 0
+    assert read_lake(spark, lake).where("length(number) = 32").count() == 0
+
+
+def test_rekeyed_stores_keep_their_matches(spark, tables, lake, tmp_path, monkeypatch):
+    key, table, out = "made-up key", str(tmp_path / "profiles"), str(tmp_path / "out")
+    catalog.stored_profiles(spark, tables).write.partitionBy("year", "month").parquet(table)
+
+    def keyed(rows):
+        at = rows.columns.index("number")
+        new = lambda n: n if n == "number" else hmac.new(key.encode(), n.encode(), "sha256").hexdigest()
+        return [(*r[:at], new(r[at]), *r[at + 1:]) for r in spark_rows(rows)[1]]
+
+    expected = keyed(read_lake(spark, lake).select(*schema.LAKE.fieldNames())), keyed(read_profiles(spark, table))
+    read_before = tail(spark, lake, out).count()
+    calls, whole = [], rekeying.replace_rows
+
+    def stops_after_a_month(*args):
+        if calls:
+            raise OSError("made up for the test")
+        calls.append(whole(*args))
+
+    with monkeypatch.context() as broken:
+        broken.setattr(rekeying, "replace_rows", stops_after_a_month)
+        with pytest.raises(OSError):
+            rekeying.rekey_subscribers(spark, key, lake, table)
+    for _ in range(2):
+        rekeying.rekey_subscribers(spark, key, lake, table)
+        assert_same_rows(rows_of(read_lake(spark, lake)), expected[0], "lake")
+        assert_same_rows(spark_rows(read_profiles(spark, table))[1], expected[1], "profiles")
+    assert tail(spark, lake, out).count() == read_before
+    files = glob.glob(f"{tmp_path}/lake/**/*.parquet", recursive=True) + glob.glob(f"{table}/**/*.parquet", recursive=True)
+    assert spark.read.schema("number string").parquet(*files).where("length(number) = 32").count() == 0
+
+
+def test_ingest_and_consent_with_a_key(spark, tables, tmp_path, capfd):
+    """A keyed ingest, consent filter and erasure agree on every number, and no plan shows the key."""
+    key, folder = "made-up key", str(tmp_path / "lake")
+    bus, day = catalog.bus(spark, tables), dt.date(2025, 4, 3)
+    backfill_day(bus, folder, str(tmp_path / "quarantine"), day, key=key)
+    filed = read_ingested_lake(spark, folder)
+    plain = ingest_records(deliveries_on(bus, day))
+    entries = catalog.consent_entries(spark, tables)
+    kept = ConsentSnapshot.load(entries, key=key).keep(filed)
+    assert 0 < kept.count() == ConsentSnapshot.load(entries).keep(plain).count() < filed.count()
+    kept.explain("extended")
+    shown = capfd.readouterr().out
+    assert "keyed(" in shown and key not in shown
+    profiles = str(tmp_path / "profiles")
+    catalog.stored_profiles(spark, tables).limit(0).write.parquet(profiles)
+    erase_subscriber(spark, "00770000000", folder, profiles, schema.INGESTED_LAKE, key=key)
+    left = lake_files.current_lake(spark, folder, schema.INGESTED_LAKE).count()
+    assert left == plain.where(F.col("number") != md5("00770000000")).count() < plain.count()
