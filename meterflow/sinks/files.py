@@ -53,8 +53,10 @@ def write_profiles(profile: DataFrame, table: str, fmt: str = "parquet") -> None
 
     A dynamic partition overwrite: months absent from ``profile`` are left
     untouched, and each replaced month is swapped in from a staging folder.
+    Rows are brought together by month first, so that a month has few files; adaptive
+    execution splits large months.
     """
-    (profile.select(*PROFILE_VALUE_COLUMNS, "year", "month")
+    (profile.select(*PROFILE_VALUE_COLUMNS, "year", "month").hint("rebalance", F.col("year"), F.col("month"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").format(fmt).save(table))
 
@@ -63,11 +65,12 @@ def export_profile(profile: DataFrame, root: str, year: int, month: int) -> str:
     """CSV export of one month, one sub-folder per hour, replacing that month.
 
     Other months' folders under ``root`` stay as they are.  A null hour gets
-    Spark's default-partition folder and reads back as null.
+    Spark's default-partition folder and reads back as null.  Rows are brought together by
+    hour first, so that an hour has few files.
     """
     rows = profile.where((F.col("year") == year) & (F.col("month") == month))
     path = partition_path(root, {"year": year, "month": month})
-    (rows.select(*PROFILE_VALUE_COLUMNS).write.mode("overwrite")
+    (rows.select(*PROFILE_VALUE_COLUMNS).hint("rebalance", F.col("hour")).write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy("hour").options(**CSV_EXACT).csv(path))
     return path

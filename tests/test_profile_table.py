@@ -12,6 +12,7 @@ from meterflow.operators.profile import as_stored, hourly_profile
 from meterflow.plans import catalog
 from meterflow.plans.profile_table import backfill_profiles, refresh_month
 from meterflow.plans.write_jobs import export_profile_by_hour
+from meterflow.sinks import export_profile, write_profiles
 from meterflow.sources import read_profiles, select_month
 from tests.compare import assert_same_rows, spark_rows
 
@@ -96,3 +97,15 @@ def test_backfill_of_an_empty_lake_changes_nothing(spark, tables, stored_table):
     empty_lake = catalog.lake(spark, tables).where(F.lit(False))
     assert backfill_profiles(empty_lake, stored_table) == []
     assert_same_rows(_rows(read_profiles(spark, stored_table)), before, "empty backfill")
+
+
+def test_months_and_hours_have_few_files(spark, tmp_path):
+    """Also when every task of the profile holds rows of each."""
+    rows = spark.range(0, 2400, 1, 12).selectExpr(
+        "string(id) AS number", "'video' AS signature", "int(id % 24) AS hour", "1D AS average_usage",
+        "2025 AS year", "int(id % 3 + 1) AS month")
+    write_profiles(rows, str(tmp_path / "profiles"))
+    export_profile(rows.withColumn("month", F.lit(1)), str(tmp_path / "export"), 2025, 1)
+    assert len(list(tmp_path.glob("profiles/year=2025/month=*/*.parquet"))) == 3
+    assert len(list(tmp_path.glob("export/year=2025/month=1/hour=*/*.csv"))) == 24
+    assert spark.read.parquet(str(tmp_path / "profiles")).count() == 2400
