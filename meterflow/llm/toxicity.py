@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,14 +62,14 @@ class ToxicityModel:
         text, feature = occurring(texts, _numbered(self.grams))
         return 1 / (1 + np.exp(-np.bincount(text, self.weights[feature], len(texts)) - self.intercept))
 
+    def score_batch(self, batch: pa.Array) -> pa.Array:
+        """The score of each text in an Arrow array, of which only a chunk at a time is turned into strings."""
+        parts = [self.scores(texts) for _, texts in chunks(batch)]
+        return pa.array(np.concatenate(parts) if parts else np.empty(0))
+
     def score(self, text: Column | str) -> Column:
         """The score of a text column; a null text counts as empty."""
-        @F.pandas_udf("double")
-        def scored(column: pd.Series) -> pd.Series:
-            parts = [self.scores(texts) for _, texts in chunks(pa.array(column, pa.large_string()))]
-            return pd.Series(np.concatenate(parts) if parts else np.empty(0))
-
-        return scored(whole(text))
+        return F.arrow_udf(self.score_batch, "double")(whole(text))
 
 
 def _numbered(grams: np.ndarray) -> np.ndarray:

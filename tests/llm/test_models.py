@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from meterflow.llm import language_id, toxicity
@@ -61,3 +64,14 @@ def test_toxicity_without_both_labels(spark):
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
     scores = docs.select(toxicity.train(docs, none).score("text").alias("s")).collect()
     assert all(0 <= r.s < 0.5 for r in scores)
+
+
+def test_scoring_copies_no_whole_batch():
+    batch = pa.array([prose(i, 200) * 50 for i in range(500)])
+    model = toxicity.ToxicityModel(np.arange(1000), np.zeros(1000), 0.0)
+    tracemalloc.start()
+    scores = model.score_batch(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.to_pylist() == [0.5] * 500
+    assert peak < batch.nbytes / 2
